@@ -7,10 +7,18 @@ DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .plans import analytics, reports
+from .operators import baskets
+from .plans import analytics, columns, gold, quality, refresh, reports, silver
 from .plans.warehouse import Warehouse
+from .schemas import SILVER_SCHEMAS
+from .sources.store import LayerStore
+from .workspace import warehouse_dir
 
 
 def _wh(spark: SparkSession, landed_dir: str) -> Warehouse:
@@ -186,3 +194,190 @@ def dim_store(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _wh(spark, landed_dir).fact_sales
+
+
+# Column rules ----------------------------------------------------------------
+
+def assign_surrogate_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.surrogate_keys(_wh(spark, landed_dir).bronze)
+
+
+def standardize_dates(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.parsed_dates(_wh(spark, landed_dir).bronze)
+
+
+def standardize_money(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.parsed_money(_wh(spark, landed_dir).bronze)
+
+
+def standardize_quantity(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.parsed_quantities(_wh(spark, landed_dir).bronze["order_items"])
+
+
+def standardize_text(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.cleaned_text(_wh(spark, landed_dir).bronze)
+
+
+def name_match_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.name_keys(_wh(spark, landed_dir).bronze)
+
+
+def date_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.order_date_keys(_wh(spark, landed_dir).orders)
+
+
+def calendar_attributes(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.order_date_calendar(_wh(spark, landed_dir).bronze["orders"])
+
+
+def calendar_spine(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return gold.calendar_spine(_wh(spark, landed_dir).orders)
+
+
+def region_backfill(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return columns.store_regions(w.bronze["stores"], w.stores)
+
+
+def drop_null_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.orders_with_keys(_wh(spark, landed_dir).bronze["orders"])
+
+
+def dedup_keep_first(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return columns.first_order_lines(_wh(spark, landed_dir).bronze["order_items"])
+
+
+# Joins -----------------------------------------------------------------------
+
+def resolve_order_customer(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    rows = columns.keyed_raw(w.bronze["orders"].select("id", "order", "customer_name"), "orders", "order_id")
+    resolved = silver.resolve_by_name(
+        rows, "customer_name", w.customers, "name", "customer_id", ["order_id"], w.hot.customer_names
+    )
+    return resolved.select("order_id", "customer_name", "match_key", "customer_id")
+
+
+def resolve_item_product(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    rows = columns.keyed_raw(w.bronze["order_items"].select("id", "item", "product"), "order_items", "item_id")
+    resolved = silver.resolve_by_name(
+        rows, "product", w.products, "title", "product_id", ["item_id"], w.hot.product_texts
+    )
+    return resolved.select("item_id", F.col("product").alias("product_text"), "match_key", "product_id")
+
+
+def items_with_orders(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return gold.items_with_orders(w.order_items, w.orders, w.hot.order_ids).select(
+        "item_id", "order_id", "order_date", "customer_id", "store_id"
+    )
+
+
+def items_with_cost(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return gold.items_with_cost(w.order_items, w.products, w.hot.product_ids).select(
+        "item_id", "product_id", "unit_cost", "category"
+    )
+
+
+def line_measures(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    lines = gold.items_with_cost(w.order_items, w.products, w.hot.product_ids)
+    m = gold.line_measures("quantity", "unit_price", "unit_cost")
+    return lines.select("item_id", "quantity", "unit_price", "unit_cost", *[c.alias(n) for n, c in m.items()])
+
+
+def star_join(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return reports.star_join(w.fact_sales, w.dim_date, w.dim_customer, w.dim_store, w.dim_product, w.hot)
+
+
+def basket_pairs(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return baskets.basket_pairs(_wh(spark, landed_dir).fact_sales)
+
+
+# Data quality ----------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.check_unique_keys(w.silver(), w.gold())
+
+
+def check_foreign_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.check_foreign_keys(w.silver(), w.gold())
+
+
+def check_not_null(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.check_not_null(w.silver(), w.gold())
+
+
+def check_value_bounds(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return quality.check_value_bounds(_wh(spark, landed_dir).bronze)
+
+
+def silver_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return quality.silver_rejects(_wh(spark, landed_dir).bronze)
+
+
+def unresolved_lookups(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.unresolved_lookups(w.orders, w.order_items)
+
+
+def ambiguous_lookup_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.ambiguous_lookup_keys(
+        w.customers, w.products, silver.keyed_orders(w.bronze["orders"]), silver.keyed_order_items(w.bronze["order_items"])
+    )
+
+
+def typing_failures(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return quality.typing_failures(_wh(spark, landed_dir).bronze)
+
+
+# Refresh jobs ------------------------------------------------------------------
+
+def warehouse_store(spark: SparkSession, landed_dir: str) -> LayerStore:
+    """The stored warehouse built from `landed_dir`, under the session's warehouse folder."""
+    tag = hashlib.sha1(landed_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return LayerStore(spark, f"{warehouse_dir(spark)}/{tag}")
+
+
+def _counts(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
+    fields = [T.StructField(n, T.StringType(), False) for n in names[:-1]]
+    fields.append(T.StructField(names[-1], T.LongType(), False))
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def silver_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rebuild and store the five silver tables, taking the landed tables as stored bronze."""
+    store = warehouse_store(spark, landed_dir)
+    counts = refresh.refresh_silver(_wh(spark, landed_dir).bronze, store)
+    return _counts(spark, list(counts.items()), ["table_name", "row_count"])
+
+
+def gold_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rebuild and store silver, then the star schema from the stored silver tables."""
+    store = warehouse_store(spark, landed_dir)
+    refresh.refresh_silver(_wh(spark, landed_dir).bronze, store)
+    counts = refresh.refresh_gold(refresh.read_silver(store), store)
+    return _counts(spark, list(counts.items()), ["table_name", "row_count"])
+
+
+def report_refresh(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rebuild stored silver and gold, then compute and store the four dashboard reports from stored gold."""
+    store = warehouse_store(spark, landed_dir)
+    refresh.refresh_silver(_wh(spark, landed_dir).bronze, store)
+    refresh.refresh_gold(refresh.read_silver(store), store)
+    counts = refresh.refresh_reports(store)
+    return _counts(spark, list(counts.items()), ["report", "row_count"])
+
+
+def layer_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Silver orders as stored by the silver refresh, read back with their declared schema."""
+    store = warehouse_store(spark, landed_dir)
+    refresh.refresh_silver(_wh(spark, landed_dir).bronze, store)
+    return store.scan("silver", "orders", SILVER_SCHEMAS["orders"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.baskets import title_pair_counts
+from ..operators.lookup import balanced_join
 from ..operators.ranking import global_positions, global_top_k, top_n_per_group, value_tiers
 
 TOTAL = "decimal(25,2)"
@@ -39,7 +40,9 @@ def revenue_by_region_product(fact: DataFrame, dim_product: DataFrame, dim_store
     )
 
 
-REGION_ORDER = [F.col("store_region").asc_nulls_last(), F.col("total_revenue").desc_nulls_first()]
+def region_order() -> list[F.Column]:
+    """Region ascending with NULL last, then total descending with NULL first."""
+    return [F.col("store_region").asc_nulls_last(), F.col("total_revenue").desc_nulls_first()]
 
 
 def top_products_per_region(
@@ -57,13 +60,13 @@ def regional_top_products(
     top = top_products_per_region(fact, dim_product, dim_store, ranks)
     return top.select(
         "store_region", "product_name", F.col("total_revenue").cast("double").alias("total_revenue")
-    ).orderBy(*REGION_ORDER, F.col("product_name").asc_nulls_last())
+    ).orderBy(*region_order(), F.col("product_name").asc_nulls_last())
 
 
 def ordered_region_products(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
     """All regional product totals with their 1-based position: region ascending (NULL last), total descending (NULL first)."""
     totals = revenue_by_region_product(fact, dim_product, dim_store)
-    order = [*REGION_ORDER, F.col("product_name").asc_nulls_last()]
+    order = [*region_order(), F.col("product_name").asc_nulls_last()]
     return global_positions(totals, order, "position").select(
         "position", "store_region", "product_name", "total_revenue"
     )
@@ -76,7 +79,9 @@ def spend_by_customer(fact: DataFrame) -> DataFrame:
     return fact.groupBy("customer_id").agg(_sum("revenue").alias("total_spending"))
 
 
-SPEND_ORDER = [F.col("total_spending").desc_nulls_first(), F.col("customer_id").asc_nulls_last()]
+def spend_order() -> list[F.Column]:
+    """Total spending descending with NULL first; ties by customer key."""
+    return [F.col("total_spending").desc_nulls_first(), F.col("customer_id").asc_nulls_last()]
 
 
 def customer_value_tiers(fact: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def customer_value_tiers(fact: DataFrame) -> DataFrame:
 
 
 def top_spenders(fact: DataFrame, k: int = 15) -> DataFrame:
-    return global_top_k(spend_by_customer(fact), SPEND_ORDER, k)
+    return global_top_k(spend_by_customer(fact), spend_order(), k)
 
 
 def customer_segments(fact: DataFrame, dim_customer: DataFrame, k: int = 15) -> DataFrame:
@@ -98,7 +103,7 @@ def customer_segments(fact: DataFrame, dim_customer: DataFrame, k: int = 15) ->
     tiers = customer_value_tiers(fact).where(F.col("customer_id").isNotNull())
     names = dim_customer.select("customer_id", F.col("name").alias("customer_full_name"))
     joined = tiers.join(names, "customer_id")
-    top = global_top_k(joined, SPEND_ORDER, k)
+    top = global_top_k(joined, spend_order(), k)
     return top.select(
         "customer_full_name",
         F.col("total_spending").cast("double").alias("total_spending"),
@@ -108,11 +113,13 @@ def customer_segments(fact: DataFrame, dim_customer: DataFrame, k: int = 15) ->
 
 # Product affinity ----------------------------------------------------------
 
-PAIR_ORDER = [
-    F.col("times_purchased_together").desc(),
-    F.col("primary_product").asc_nulls_last(),
-    F.col("secondary_product").asc_nulls_last(),
-]
+def pair_order() -> list[F.Column]:
+    """Pair count descending; ties by the two titles."""
+    return [
+        F.col("times_purchased_together").desc(),
+        F.col("primary_product").asc_nulls_last(),
+        F.col("secondary_product").asc_nulls_last(),
+    ]
 
 
 def pair_counts(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -121,7 +128,7 @@ def pair_counts(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def product_affinity(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The `k` product title pairs most often bought together, counting line pairs."""
-    return global_top_k(pair_counts(fact, dim_product), PAIR_ORDER, k)
+    return global_top_k(pair_counts(fact, dim_product), pair_order(), k)
 
 
 # Retention -----------------------------------------------------------------
@@ -158,3 +165,32 @@ def retention_rate(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     share = repeat_share(fact, dim_date)
     rate = F.coalesce(F.col("repeat_share"), F.lit(0.0))
     return share.select(F.concat(F.format_number(rate, 1), F.lit("%")).alias("retention_rate"))
+
+
+# Star join -----------------------------------------------------------------
+
+def star_join(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_customer: DataFrame,
+    dim_store: DataFrame,
+    dim_product: DataFrame,
+    hot=None,
+) -> DataFrame:
+    """Fact lines joined to all four dimensions (inner joins: unresolved lines drop out).
+
+    The calendar and store dimensions are bounded by days and stores; the
+    customer and product joins salt the hot keys (walk-in account, carrier bag).
+    """
+    lines = fact.select("item_id", "date_key", "customer_id", "store_id", "product_id", "quantity", "revenue")
+    lines = lines.join(dim_date.select("date_key", "full_date"), "date_key")
+    lines = lines.join(dim_store.select("store_id", F.col("region").alias("store_region")), "store_id")
+    lines = balanced_join(
+        lines, dim_customer.select("customer_id", F.col("name").alias("customer_name")), ["customer_id"], "inner",
+        spread_by=["item_id"], hot=hot.customer_ids if hot is not None else None,
+    )
+    lines = balanced_join(
+        lines, dim_product.select("product_id", F.col("title").alias("product_title")), ["product_id"], "inner",
+        spread_by=["item_id"], hot=hot.product_ids if hot is not None else None,
+    )
+    return lines.select("item_id", "full_date", "customer_name", "store_region", "product_title", "quantity", "revenue")

@@ -1,7 +1,9 @@
-"""Hot join keys of the warehouse, found from cheap projections of the landed tables.
+"""Hot join keys of the warehouse, found from cheap projections of stored inputs.
 
-Each set is one column scan with a map-side combined count, independent of
-the silver and gold plans, so finding it never recomputes a join or window.
+Each set is a scan of one column with a map-side combined count.  Over
+landed tables the scan is independent of the silver and gold plans, so
+finding hot keys never recomputes a join or window; over stored silver
+tables it reads one stored column.
 """
 
 from __future__ import annotations
@@ -16,38 +18,42 @@ from ..operators.lookup import hot_keys
 
 
 class HotKeys:
-    def __init__(self, bronze: dict[str, DataFrame], products: DataFrame, customers: DataFrame, hot_rows: int):
-        self.bronze = bronze
-        self.products = products
-        self.customers = customers
+    def __init__(self, warehouse, hot_rows: int):
+        self.wh = warehouse
         self.hot_rows = hot_rows
 
     @cached_property
     def customer_names(self) -> DataFrame:
         """Name match keys typed on many orders (the walk-in account, blank names)."""
-        names = self.bronze["orders"].select(match_key("customer_name").alias("match_key"))
+        names = self.wh.bronze["orders"].select(match_key("customer_name").alias("match_key"))
         return hot_keys(names, self.hot_rows)
 
     @cached_property
     def product_texts(self) -> DataFrame:
         """Product match keys typed on many order lines (the carrier bag)."""
-        texts = self.bronze["order_items"].select(match_key("product").alias("match_key"))
+        texts = self.wh.bronze["order_items"].select(match_key("product").alias("match_key"))
         return hot_keys(texts, self.hot_rows)
 
     @cached_property
     def order_ids(self) -> DataFrame:
         """Order keys carried by many lines."""
-        orders = with_surrogate_key(self.bronze["order_items"].select("order"), "order", "order_id").select("order_id")
-        return hot_keys(orders, self.hot_rows)
+        if self.wh.stored_silver:
+            return hot_keys(self.wh.order_items.select("order_id"), self.hot_rows)
+        orders = with_surrogate_key(self.wh.bronze["order_items"].select("order"), "order", "order_id")
+        return hot_keys(orders.select("order_id"), self.hot_rows)
 
     @cached_property
     def product_ids(self) -> DataFrame:
-        """Keys of the products whose titles are hot."""
-        keyed = self.products.select(match_key("title").alias("match_key"), "product_id")
+        """Keys of products on many lines."""
+        if self.wh.stored_silver:
+            return hot_keys(self.wh.order_items.select("product_id"), self.hot_rows)
+        keyed = self.wh.products.select(match_key("title").alias("match_key"), "product_id")
         return keyed.join(F.broadcast(self.product_texts), "match_key", "left_semi").select("product_id")
 
     @cached_property
     def customer_ids(self) -> DataFrame:
-        """Keys of the customers whose names are hot."""
-        keyed = self.customers.select(match_key("name").alias("match_key"), "customer_id")
+        """Keys of customers on many orders."""
+        if self.wh.stored_silver:
+            return hot_keys(self.wh.orders.select("customer_id"), self.hot_rows)
+        keyed = self.wh.customers.select(match_key("name").alias("match_key"), "customer_id")
         return keyed.join(F.broadcast(self.customer_names), "match_key", "left_semi").select("customer_id")

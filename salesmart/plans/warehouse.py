@@ -18,10 +18,18 @@ from ..sources.landed import read_all_landed
 
 
 class Warehouse:
-    def __init__(self, bronze: dict[str, DataFrame], hot_rows: int | None = None):
-        self.bronze = bronze
-        spark = next(iter(bronze.values())).sparkSession
-        self.hot = HotKeys(bronze, self.products, self.customers, hot_rows or hot_rows_setting(spark))
+    """Silver and gold plans over landed (bronze) tables, or gold plans over stored silver tables."""
+
+    def __init__(
+        self,
+        bronze: dict[str, DataFrame] | None = None,
+        hot_rows: int | None = None,
+        silver: dict[str, DataFrame] | None = None,
+    ):
+        self.bronze = bronze or {}
+        self.stored_silver = silver
+        spark = next(iter((bronze or silver).values())).sparkSession
+        self.hot = HotKeys(self, hot_rows or hot_rows_setting(spark))
 
     @classmethod
     def from_landed(cls, spark: SparkSession, root: str, hot_rows: int | None = None) -> "Warehouse":
@@ -31,22 +39,32 @@ class Warehouse:
     # silver
     @cached_property
     def customers(self) -> DataFrame:
+        if self.stored_silver:
+            return self.stored_silver["customers"]
         return silver.silver_customers(self.bronze["customers"])
 
     @cached_property
     def stores(self) -> DataFrame:
+        if self.stored_silver:
+            return self.stored_silver["stores"]
         return silver.silver_stores(self.bronze["stores"])
 
     @cached_property
     def products(self) -> DataFrame:
+        if self.stored_silver:
+            return self.stored_silver["products"]
         return silver.silver_products(self.bronze["products"])
 
     @cached_property
     def orders(self) -> DataFrame:
+        if self.stored_silver:
+            return self.stored_silver["orders"]
         return silver.silver_orders(self.bronze["orders"], self.customers, self.hot.customer_names)
 
     @cached_property
     def order_items(self) -> DataFrame:
+        if self.stored_silver:
+            return self.stored_silver["order_items"]
         return silver.silver_order_items(self.bronze["order_items"], self.products, self.hot.product_texts)
 
     def silver(self) -> dict[str, DataFrame]:
