@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators import baskets
-from .plans import analytics, columns, gold, quality, refresh, reports, silver
+from .plans import analytics, approx, columns, gold, quality, refresh, reports, silver
 from .plans.warehouse import Warehouse
 from .schemas import SILVER_SCHEMAS
 from .sources.store import LayerStore
@@ -381,3 +381,25 @@ def layer_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
     store = warehouse_store(spark, landed_dir)
     refresh.refresh_silver(_wh(spark, landed_dir).bronze, store)
     return store.scan("silver", "orders", SILVER_SCHEMAS["orders"])
+
+
+# Approximate analytics ---------------------------------------------------------
+
+def approx_distinct_buyers_by_quarter(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return approx.approx_distinct_buyers_by_quarter(w.fact_sales, w.dim_date)
+
+
+def approx_order_value_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return approx.order_value_quantiles(w.fact_sales, w.dim_store)
+
+
+def approx_top_products(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return approx.approx_top_products(w.fact_sales, w.dim_product, w.hot.product_ids)
+
+
+def approx_pair_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return approx.approx_pair_counts(w.fact_sales, w.dim_product)

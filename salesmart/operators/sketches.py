@@ -1,0 +1,61 @@
+"""Bounded-memory summaries that merge across partitions.
+
+`frequent_items` is the Misra-Gries heavy-hitter summary: every task keeps at
+most `k` counters while it streams its Arrow batches, and the per-task
+summaries are merged by adding counters.  The merged count of an item is at
+most `N / (k + 1)` below its true count, and every item on more than that
+share of the rows is present.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.StringType(), True),
+    T.StructField("count", T.LongType(), False),
+    T.StructField("is_total", T.BooleanType(), False),
+])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: keep at most k counters by subtracting the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarise(k: int, column: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        nulls = 0
+        rows = 0
+        for batch in batches:
+            values = batch[column]
+            rows += len(values)
+            nulls += int(values.isna().sum())
+            counted = values.dropna().value_counts()
+            counters = _reduce(counters.add(counted, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64"), "is_total": False})
+        extra = [{"item": None, "count": nulls, "is_total": False}] if nulls else []
+        extra.append({"item": None, "count": rows, "is_total": True})
+        yield pd.concat([out, pd.DataFrame(extra)], ignore_index=True)
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-task Misra-Gries summaries of `column`, merged: (item, count, is_total).
+
+    The row with `is_total` carries the number of input rows.  NULL values
+    are counted exactly as their own item.
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summarise(k, column), SUMMARY_SCHEMA)
+    return summaries.groupBy("item", "is_total").agg(F.sum("count").cast("bigint").alias("count"))
