@@ -109,7 +109,9 @@ def approx_pair_counts(fact: DataFrame, dim_product: DataFrame, min_share: float
         .join(titles, "product_id")
     )
     heavy_titles = weights.groupBy("title").agg(F.sum("w").alias("w")).where(F.col("w") >= F.lit(min_share) * total_pairs)
-    candidates = titles.join(heavy_titles.select("title"), "title", "left_semi").select("product_id")
+    heavy = heavy_titles.select(F.col("title").alias("heavy_title"))
+    # NULL is a title like any other here, so the match is null-safe.
+    candidates = titles.join(heavy, titles["title"].eqNullSafe(heavy["heavy_title"]), "left_semi").select("product_id")
     # At most 2 / min_share titles qualify, so the candidate product list is small.
     kept = reduced.join(F.broadcast(candidates), "product_id", "left_semi")
     a, b = kept.alias("a"), kept.alias("b")
