@@ -18,25 +18,48 @@ from ..operators.lookup import hot_keys
 
 
 class HotKeys:
+    """Hot key sets, or None where the table is too small for any key to reach `hot_rows`.
+
+    A key can only be hot in a table of at least `hot_rows` rows, so one
+    row count per input decides whether salting is planned at all; small
+    inputs get plain joins (NULL keys are still spread).
+    """
+
     def __init__(self, warehouse, hot_rows: int):
         self.wh = warehouse
         self.hot_rows = hot_rows
+        self._rows: dict[str, int] = {}
+
+    def _large(self, table: str) -> bool:
+        if table not in self._rows:
+            if self.wh.stored_silver:
+                source = self.wh.stored_silver[table]
+            else:
+                source = self.wh.bronze[table]
+            self._rows[table] = source.count()
+        return self._rows[table] >= self.hot_rows
 
     @cached_property
     def customer_names(self) -> DataFrame:
         """Name match keys typed on many orders (the walk-in account, blank names)."""
+        if not self._large("orders"):
+            return None
         names = self.wh.bronze["orders"].select(match_key("customer_name").alias("match_key"))
         return hot_keys(names, self.hot_rows)
 
     @cached_property
     def product_texts(self) -> DataFrame:
         """Product match keys typed on many order lines (the carrier bag)."""
+        if not self._large("order_items"):
+            return None
         texts = self.wh.bronze["order_items"].select(match_key("product").alias("match_key"))
         return hot_keys(texts, self.hot_rows)
 
     @cached_property
     def order_ids(self) -> DataFrame:
         """Order keys carried by many lines."""
+        if not self._large("order_items"):
+            return None
         if self.wh.stored_silver:
             return hot_keys(self.wh.order_items.select("order_id"), self.hot_rows)
         orders = with_surrogate_key(self.wh.bronze["order_items"].select("order"), "order", "order_id")
@@ -45,6 +68,8 @@ class HotKeys:
     @cached_property
     def product_ids(self) -> DataFrame:
         """Keys of products on many lines."""
+        if not self._large("order_items"):
+            return None
         if self.wh.stored_silver:
             return hot_keys(self.wh.order_items.select("product_id"), self.hot_rows)
         keyed = self.wh.products.select(match_key("title").alias("match_key"), "product_id")
@@ -53,6 +78,8 @@ class HotKeys:
     @cached_property
     def customer_ids(self) -> DataFrame:
         """Keys of customers on many orders."""
+        if not self._large("orders"):
+            return None
         if self.wh.stored_silver:
             return hot_keys(self.wh.orders.select("customer_id"), self.hot_rows)
         keyed = self.wh.customers.select(match_key("name").alias("match_key"), "customer_id")

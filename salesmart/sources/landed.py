@@ -14,9 +14,23 @@ def landed_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{LANDED_PREFIX}{table}.parquet"
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A landed table written as one file with one row group is read by a
+    single task, and every per-row rule of silver would run there.  Large
+    inputs arrive in many files and row groups and are left as they are,
+    so this adds a shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One landed table: `id`, its data columns as text, `loaded_at`."""
-    return spark.read.parquet(landed_path(root, table))
+    return spread_input(spark.read.parquet(landed_path(root, table)))
 
 
 def read_all_landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
