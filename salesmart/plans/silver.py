@@ -22,7 +22,7 @@ from ..functions import (
     with_surrogate_key,
     words,
 )
-from ..operators.dedup import drop_null_keys, keep_first
+from ..operators.dedup import keep_first
 from ..operators.lookup import balanced_join
 from ..schemas import BRONZE_COLUMNS, SOURCE_ID
 
@@ -33,21 +33,37 @@ def present_cells(bronze: DataFrame, table: str) -> DataFrame:
     return bronze.select("id", *cols)
 
 
+def with_key(bronze: DataFrame, table: str, key: str) -> DataFrame:
+    """Present cells plus the surrogate key of the source id; rows without a key dropped.
+
+    A key is NULL exactly when its source cell is missing, so rows are
+    dropped on the cell before the key is derived, and no filter on the
+    derived key has to be evaluated.
+    """
+    present = present_cells(bronze, table)
+    present = present.where(F.col(f"`{SOURCE_ID[table]}`").isNotNull())
+    return with_surrogate_key(present, SOURCE_ID[table], key)
+
+
 def keyed(bronze: DataFrame, table: str, key: str) -> DataFrame:
     """Present cells plus the surrogate key of the source id, NULL keys dropped, first load kept."""
-    rows = with_surrogate_key(present_cells(bronze, table), SOURCE_ID[table], key)
-    return keep_first(drop_null_keys(rows, key), key)
+    return keep_first(with_key(bronze, table, key), key)
+
 
+# Every per-row rule is applied before the keep-first shuffle: that stage is
+# as parallel as the input, and only typed columns cross the network.
 
 def silver_customers(stg_customers: DataFrame) -> DataFrame:
-    c = with_parsed_date(keyed(stg_customers, "customers", "customer_id"), "registration_date", "_registered")
-    return c.select(
+    c = with_parsed_date(with_key(stg_customers, "customers", "customer_id"), "registration_date", "_registered")
+    typed = c.select(
+        "id",
         "customer_id",
         "name",
         "city",
         F.col("_registered").alias("registration_date"),
         title_case(strip("type")).alias("customer_type"),
     )
+    return keep_first(typed, "customer_id").drop("id")
 
 
 def backfill_region(title: str, region: str) -> F.Column:
@@ -61,23 +77,27 @@ def backfill_region(title: str, region: str) -> F.Column:
 
 
 def silver_stores(stg_stores: DataFrame) -> DataFrame:
-    s = keyed(stg_stores, "stores", "store_id").select(
+    s = with_key(stg_stores, "stores", "store_id").select(
+        "id",
         "store_id",
         title_case(strip("title")).alias("title"),
         "city",
         title_case(strip("region")).alias("region"),
     )
-    return s.withColumn("region", backfill_region("title", "region"))
+    s = s.select("id", "store_id", "title", "city", backfill_region("title", "region").alias("region"))
+    return keep_first(s, "store_id").drop("id")
 
 
 def silver_products(stg_products: DataFrame) -> DataFrame:
-    p = with_money(keyed(stg_products, "products", "product_id"), "cost", "_cost")
-    return p.select(
+    p = with_money(with_key(stg_products, "products", "product_id"), "cost", "_cost")
+    typed = p.select(
+        "id",
         "product_id",
         strip("title").alias("title"),
         title_case(strip("category")).alias("category"),
         F.col("_cost").alias("cost"),
     )
+    return keep_first(typed, "product_id").drop("id")
 
 
 def resolve_by_name(
@@ -105,18 +125,16 @@ def keyed_orders(stg_orders: DataFrame) -> DataFrame:
 
 
 def silver_orders(stg_orders: DataFrame, customers: DataFrame, hot_names: DataFrame | None = None) -> DataFrame:
-    o = resolve_by_name(
-        keyed_orders(stg_orders), "customer_name", customers, "name", "customer_id", ["order_id"], hot_names
-    )
+    o = with_key(stg_orders, "orders", "order_id")
     o = with_parsed_date(with_surrogate_key(o, "store", "store_id"), "date", "order_date")
-    return o.select(
-        "order_id",
-        "customer_id",
-        "customer_name",
-        "store_id",
-        "order_date",
+    typed = o.select(
+        "id", "order_id", "customer_name", match_key("customer_name").alias("match_key"), "store_id", "order_date",
         F.lower(strip("status")).alias("status"),
     )
+    first = keep_first(typed, "order_id")
+    names = customers.select(match_key("name").alias("match_key"), "customer_id")
+    o = balanced_join(first, names, ["match_key"], "left", spread_by=["order_id"], hot=hot_names)
+    return o.select("order_id", "customer_id", "customer_name", "store_id", "order_date", "status")
 
 
 def keyed_order_items(stg_order_items: DataFrame) -> DataFrame:
@@ -126,9 +144,13 @@ def keyed_order_items(stg_order_items: DataFrame) -> DataFrame:
 def silver_order_items(
     stg_order_items: DataFrame, products: DataFrame, hot_titles: DataFrame | None = None
 ) -> DataFrame:
-    i = resolve_by_name(
-        keyed_order_items(stg_order_items), "product", products, "title", "product_id", ["item_id"], hot_titles
-    )
-    i = with_surrogate_key(i, "order", "order_id")
+    i = with_surrogate_key(with_key(stg_order_items, "order_items", "item_id"), "order", "order_id")
     i = with_money(with_quantity(i, "qty", "quantity"), "price", "unit_price")
-    return i.select("item_id", "order_id", "product_id", F.col("product").alias("product_title"), "quantity", "unit_price")
+    typed = i.select(
+        "id", "item_id", "order_id", F.col("product").alias("product_title"),
+        match_key("product").alias("match_key"), "quantity", "unit_price",
+    )
+    first = keep_first(typed, "item_id")
+    titles = products.select(match_key("title").alias("match_key"), "product_id")
+    i = balanced_join(first, titles, ["match_key"], "left", spread_by=["item_id"], hot=hot_titles)
+    return i.select("item_id", "order_id", "product_id", "product_title", "quantity", "unit_price")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import BRONZE_COLUMNS
+from ..workspace import materialize
 
 # File name prefix of stored landed tables: `stg_<table>.parquet`.
 LANDED_PREFIX = "stg_"
@@ -18,13 +19,15 @@ def spread_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has cores.
 
     A landed table written as one file with one row group is read by a
-    single task, and every per-row rule of silver would run there.  Large
-    inputs arrive in many files and row groups and are left as they are,
-    so this adds a shuffle only where the input is small.
+    single task, and every per-row rule of silver would run there (the
+    optimizer pushes filters on derived keys down to the scan).  Such an
+    input is repartitioned and checkpointed once into the shared folder, a
+    barrier that later plans read in parallel.  Large inputs arrive in many
+    files and row groups and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return materialize(df.repartition(cores))
     return df
 
 
