@@ -27,7 +27,10 @@ def spread_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return materialize(df.repartition(cores))
+        # Hashing the load order spreads rows deterministically without the
+        # sort that a round-robin repartition needs.
+        spread = df.repartition(cores, "id") if "id" in df.columns else df.repartition(cores)
+        return materialize(spread)
     return df
 
 

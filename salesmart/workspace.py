@@ -39,12 +39,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of `df` by a reliable checkpoint in the shared folder.
+    """Cut the lineage of `df` by writing it as a Parquet table in the shared folder and reading it back.
 
     Use it where later steps read the same rows twice and need them to be
-    identical, such as positions derived from partition ids.
+    identical (such as positions derived from partition ids), or where a
+    small input must stop the optimizer from pushing work into its scan.
+    The table is written once, columnar and compressed, and survives the
+    loss of any executor.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/salesmart-checkpoints")
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
