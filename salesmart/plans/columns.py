@@ -25,7 +25,7 @@ from ..functions import (
     with_quantity,
     with_surrogate_key,
 )
-from ..operators.dedup import drop_null_keys, keep_first
+from ..operators.dedup import keep_first
 from ..schemas import SOURCE_ID
 
 
@@ -136,21 +136,25 @@ def order_date_calendar(stg_orders: DataFrame) -> DataFrame:
 
 def store_regions(stg_stores: DataFrame, stores: DataFrame) -> DataFrame:
     """Each silver store's raw region text next to its cleaned, backfilled region."""
-    raw = keep_first(drop_null_keys(with_surrogate_key(stg_stores.select("id", "store", "region"), "store", "store_id"), "store_id"), "store_id")
+    raw = keyed_raw(stg_stores.select("id", "store", "region"), "stores", "store_id")
     return raw.select("store_id", F.col("region").alias("raw_region")).join(
         stores.select("store_id", "region"), "store_id"
     )
 
 
+def _with_present_key(stg: DataFrame, source: str, key: str) -> DataFrame:
+    """Rows whose source id is present, with its surrogate key (NULL exactly when the cell is missing)."""
+    return with_surrogate_key(stg.where(na_to_null(F.col(f"`{source}`")).isNotNull()), source, key)
+
+
 def keyed_raw(stg: DataFrame, table: str, key: str) -> DataFrame:
     """Landed rows with their surrogate key, NULL keys dropped, earliest load kept; text untouched."""
-    return keep_first(drop_null_keys(with_surrogate_key(stg, SOURCE_ID[table], key), key), key)
+    return keep_first(_with_present_key(stg, SOURCE_ID[table], key), key)
 
 
 def orders_with_keys(stg_orders: DataFrame) -> DataFrame:
     """Landed orders whose key is present, every copy kept."""
-    keyed = with_surrogate_key(stg_orders.select("id", "order"), "order", "order_id")
-    return drop_null_keys(keyed, "order_id")
+    return _with_present_key(stg_orders.select("id", "order"), "order", "order_id")
 
 
 def first_order_lines(stg_order_items: DataFrame) -> DataFrame:
