@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 
 def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose derived key is present."""
-    return df.where(F.col(key).isNotNull())
+    """Rows whose key is present.
+
+    Pass the source cell rather than a derived key where the key is NULL
+    exactly when the cell is missing: the test then costs nothing, and the
+    optimizer has no derived expression to push into the scan.
+    """
+    return df.where(F.col(f"`{key}`").isNotNull())
 
 
 def keep_first(df: DataFrame, key: str, order: str = "id") -> DataFrame:
@@ -21,9 +26,3 @@ def keep_first(df: DataFrame, key: str, order: str = "id") -> DataFrame:
     """
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc()))
     return df.withColumn("_first", rank).where(F.col("_first") == 1).drop("_first")
-
-
-def first_loaded(df: DataFrame, key: str, order: str = "id") -> DataFrame:
-    """Adds `kept_id`, the smallest load order among rows sharing the key (NULL for NULL keys)."""
-    kept = F.min(order).over(Window.partitionBy(key))
-    return df.withColumn("kept_id", F.when(F.col(key).isNotNull(), kept))

@@ -22,9 +22,6 @@ from ..sources.store import LayerStore
 
 log = logging.getLogger(__name__)
 
-REPORTS = ("regional_top_products", "customer_segments", "product_affinity", "retention_rate")
-
-
 class CheckFailed(RuntimeError):
     """A layer check found violations; the layer was not stored."""
 

@@ -22,7 +22,7 @@ from ..functions import (
     with_surrogate_key,
     words,
 )
-from ..operators.dedup import keep_first
+from ..operators.dedup import drop_null_keys, keep_first
 from ..operators.lookup import balanced_join
 from ..schemas import BRONZE_COLUMNS, SOURCE_ID
 
@@ -40,8 +40,7 @@ def with_key(bronze: DataFrame, table: str, key: str) -> DataFrame:
     dropped on the cell before the key is derived, and no filter on the
     derived key has to be evaluated.
     """
-    present = present_cells(bronze, table)
-    present = present.where(F.col(f"`{SOURCE_ID[table]}`").isNotNull())
+    present = drop_null_keys(present_cells(bronze, table), SOURCE_ID[table])
     return with_surrogate_key(present, SOURCE_ID[table], key)
 
 
