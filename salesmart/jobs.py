@@ -430,3 +430,8 @@ def approx_top_products(spark: SparkSession, landed_dir: str) -> DataFrame:
 def approx_pair_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     w = _wh(spark, landed_dir)
     return approx.approx_pair_counts(w.fact_sales, w.dim_product)
+
+
+def customer_lifetime_value(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return analytics.customer_lifetime_value(w.fact_sales, w.dim_date, w.dim_customer)

@@ -218,3 +218,31 @@ def quarterly_cohort_retention(fact: DataFrame, dim_date: DataFrame) -> DataFram
         (F.pmod(F.col("cohort"), F.lit(4)) + 1).cast("int").alias("cohort_quarter"),
         (F.col("q") - F.col("cohort")).cast("int").alias("quarter_offset"),
     ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def customer_lifetime_value(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """One row per customer with sales: first and last order day, orders, lines, revenue and active quarters.
+
+    Lines without a customer are left out; undated lines count toward orders,
+    lines and revenue but not toward the dates or quarters.
+    """
+    known = fact.where(F.col("customer_id").isNotNull())
+    totals = known.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"), _lines(), _sum("revenue"),
+    )
+    days = _dated_by_keys(known, dim_date, ["customer_id"], [F.count(F.lit(1)).alias("n")])
+    days = days.join(dim_date.select("date_key", "full_date"), "date_key")
+    dated = days.groupBy("customer_id").agg(
+        F.min("full_date").alias("first_order_date"),
+        F.max("full_date").alias("last_order_date"),
+        F.count_distinct("year", "quarter").alias("active_quarters"),
+    )
+    people = dim_customer.select("customer_id", "name", "customer_type", "registration_date")
+    return (
+        totals.join(dated, "customer_id", "left")
+        .join(people, "customer_id")
+        .select(
+            "customer_id", "name", "customer_type", "registration_date", "first_order_date", "last_order_date",
+            "orders", "lines", "revenue", F.coalesce(F.col("active_quarters"), F.lit(0)).alias("active_quarters"),
+        )
+    )

@@ -302,6 +302,17 @@ FROM (SELECT customer_id, qi, min(qi) OVER (PARTITION BY customer_id) AS cohort
             FROM fact_sales f JOIN dim_date d USING (date_key) WHERE f.customer_id IS NOT NULL))
 GROUP BY ALL""")
 
+CUSTOMER_LIFETIME_VALUE_SQL = _q("""
+SELECT c.customer_id, c.name, c.customer_type, c.registration_date, d.first_order_date, d.last_order_date,
+       t.orders, t.lines, t.revenue, coalesce(d.active_quarters, 0) AS active_quarters
+FROM (SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS lines, sum(revenue)::DECIMAL(25,2) AS revenue
+      FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id) t
+LEFT JOIN (SELECT f.customer_id, min(dd.full_date) AS first_order_date, max(dd.full_date) AS last_order_date,
+                  count(DISTINCT (dd.year, dd.quarter)) AS active_quarters
+           FROM fact_sales f JOIN dim_date dd USING (date_key) WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id) d
+  USING (customer_id)
+JOIN dim_customer c USING (customer_id)""")
+
 DATE_KEYS_SQL = _q("""
 SELECT order_id, order_date, (year(order_date) * 10000 + month(order_date) * 100 + day(order_date))::INTEGER AS date_key
 FROM silver_orders""")
@@ -535,6 +546,7 @@ DUCKDB_SQL: dict[str, str] = {
     "customer_quarter_revenue": CUSTOMER_QUARTER_REVENUE_SQL,
     "revenue_by_quarter_region": REVENUE_BY_QUARTER_REGION_SQL,
     "quarterly_cohort_retention": QUARTERLY_COHORT_RETENTION_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "date_keys": DATE_KEYS_SQL,
     "calendar_spine": CALENDAR_SPINE_SQL,
     "calendar_attributes": CALENDAR_ATTRIBUTES_SQL,
