@@ -1,37 +1,38 @@
 """Continuous landing and refinement of order lines with Structured Streaming.
 
-Three queries form a small streaming medallion, each with its own durable
-checkpoint so a stop and restart resumes exactly after the last committed
-micro-batch:
+Every query keeps its progress in a durable checkpoint, so a stop and
+restart resumes exactly after the last committed micro-batch:
 
 1. `land_order_lines` appends landed line files to the bronze table (file
    sink: exactly once).
-2. `refine_order_lines` types and keys the lines, resolves their product
-   against static silver products and keeps the first arrival of every line
-   id.  The keep-first rule is a custom stateful operator: per line key the
-   state remembers that the key was emitted, across batches and restarts.
-3. `regional_revenue` reads the refined lines from (2)'s sink as a stream,
-   joins the static order, store and product tables and maintains revenue per
-   store region and product title; every micro-batch replaces the result
-   table with the complete, updated aggregate.
+2. `refine_order_lines` types and keys arriving lines and keeps, per line
+   key, its first arrival.  That rule is Spark's own streaming aggregation,
+   held in the state store with one row per line key: the earliest loaded
+   row (`min` of a struct led by the load order) and the first and last
+   micro-batch time in which the key was seen.  A key is new in a batch
+   exactly when both times are that batch's, so each line key is emitted
+   once, and a later copy never replaces it.  New lines are resolved to
+   silver products and written to a folder of that batch id, which a
+   replayed batch (same id, same logged batch time) overwrites.
+3. With revenue options, the same batch also advances a snapshot of revenue
+   per store region and product title: snapshot n is snapshot n-1 plus the
+   batch's new lines, written to a folder of batch n.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions import na_to_null, with_money, with_quantity, with_surrogate_key
-from ..plans.silver import resolve_by_name
+from ..functions import match_key, na_to_null, with_money, with_quantity, with_surrogate_key
+from ..operators.lookup import balanced_join
 from ..schemas import BRONZE_COLUMNS, SILVER_SCHEMAS
+from ..sources.csv import _hadoop_path, path_exists
 
 LINE_COLUMNS = BRONZE_COLUMNS["order_items"]
+BATCH = "batch_id"
 
 
 def read_line_files(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -56,59 +57,38 @@ def land_order_lines(
     return _run(writer.outputMode("append"), available_now)
 
 
-REFINED_SCHEMA = T.StructType(
-    [T.StructField("id", T.LongType(), True)] + list(SILVER_SCHEMAS["order_items"].fields)
-)
-_SEEN_SCHEMA = T.StructType([T.StructField("first_id", T.LongType(), False)])
-
-
-def _keep_first_arrival(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Emit the earliest loaded row of a line key the first time the key is seen, never again."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows["id"].min()
-    state.update((int(first),))
-    yield rows[rows["id"] == first]
-
-
-def refined_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Typed, keyed lines resolved to products, one emission per line key (first arrival)."""
-    present = lines.select("id", *[na_to_null(c).alias(c) for c in LINE_COLUMNS])
-    keyed = with_surrogate_key(present, "item", "item_id").where(F.col("item_id").isNotNull())
-    keyed = with_surrogate_key(keyed, "order", "order_id")
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """Per line key: its earliest loaded row so far and the first and last batch times it was seen."""
+    present = lines.select("id", *[na_to_null(c).alias(c) for c in LINE_COLUMNS]).where(F.col("item").isNotNull())
+    keyed = with_surrogate_key(with_surrogate_key(present, "item", "item_id"), "order", "order_id")
     typed = with_money(with_quantity(keyed, "qty", "quantity"), "price", "unit_price")
-    resolved = resolve_by_name(typed, "product", products, "title", "product_id", ["item_id"])
-    shaped = resolved.select(
-        F.col("id").cast("bigint").alias("id"), "item_id", "order_id", "product_id",
-        F.col("product").alias("product_title"), "quantity", "unit_price",
-    )
-    return shaped.groupBy("item_id").applyInPandasWithState(
-        _keep_first_arrival, REFINED_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # In a stream, current_timestamp() is the micro-batch time, logged with the batch for replays.
+    stamped = typed.withColumn("_batch_time", F.current_timestamp())
+    row = F.struct(
+        F.col("id").cast("bigint").alias("id"), "order_id", F.col("product").alias("product_title"),
+        match_key("product").alias("match_key"), "quantity", "unit_price",
     )
+    return stamped.groupBy("item_id").agg(
+        F.min(row).alias("r"), F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")
+    ).select("item_id", "r.*", "_first_seen", "_last_seen")
 
 
-def refine_order_lines(
-    lines: DataFrame, products: DataFrame, silver_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    writer = (
-        refined_lines(lines, products).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", silver_path).outputMode("append")
-    )
-    return _run(writer, available_now)
+def resolve_products(first: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line with every silver product whose title matches its product text (k matches, k rows)."""
+    titles = products.select(match_key("title").alias("match_key"), "product_id")
+    resolved = balanced_join(first, titles, ["match_key"], "left", spread_by=["item_id"])
+    return resolved.select("id", "item_id", "order_id", "product_id", "product_title", "quantity", "unit_price")
 
 
-def read_refined(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The refined lines committed by `refine_order_lines` (only files of committed batches)."""
-    return spark.read.schema(REFINED_SCHEMA).parquet(silver_path).drop("id")
+REVENUE_SCHEMA = T.StructType([
+    T.StructField("store_region", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+    T.StructField("total_revenue", T.DecimalType(25, 2)),
+])
 
 
-def regional_revenue_stream(refined: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Running exact revenue per (store region, product title) of refined lines."""
+def revenue_delta(refined: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Exact revenue per (store region, product title) of refined lines with a resolved product and store."""
     revenue = (F.col("quantity") * F.col("unit_price")).try_cast("decimal(15,2)")
     lines = refined.where(F.col("product_id").isNotNull()).select("order_id", "product_id", revenue.alias("revenue"))
     return (
@@ -120,22 +100,74 @@ def regional_revenue_stream(refined: DataFrame, orders: DataFrame, stores: DataF
     )
 
 
-def regional_revenue(
-    spark: SparkSession,
-    silver_path: str,
-    orders: DataFrame,
-    stores: DataFrame,
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    if not path_exists(spark, path):
+        return []
+    p, fs = _hadoop_path(spark, path)
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH}="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    earlier = [b for b in _batches(spark, path) if b < batch_id]
+    return f"{path}/{BATCH}={earlier[-1]}" if earlier else None
+
+
+def revenue_options(orders: DataFrame, stores: DataFrame, path: str) -> dict:
+    """Static orders and stores, and the folder of revenue snapshots, for `refine_order_lines`."""
+    return {"path": path, "orders": orders, "stores": stores}
+
+
+def refine_order_lines(
+    lines: DataFrame,
     products: DataFrame,
-    result_path: str,
+    silver_path: str,
     checkpoint: str,
     available_now: bool = True,
+    revenue: dict | None = None,
 ) -> StreamingQuery:
-    """Maintain the regional revenue table from the refined line stream; each batch replaces it whole."""
-    refined = spark.readStream.schema(REFINED_SCHEMA).parquet(silver_path)
-    totals = regional_revenue_stream(refined, orders, stores, products)
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    """Emit each line key's first arrival once, resolved to products, into a folder per batch id."""
+    spark = lines.sparkSession
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+        batch_path = f"{silver_path}/{BATCH}={batch_id}"
+        resolve_products(new, products).write.mode("overwrite").parquet(batch_path)
+        if revenue:
+            delta = revenue_delta(spark.read.parquet(batch_path), revenue["orders"], revenue["stores"], products)
+            previous = _snapshot_before(spark, revenue["path"], batch_id)
+            if previous is not None:
+                delta = spark.read.schema(REVENUE_SCHEMA).parquet(previous).unionByName(delta)
+            totals = delta.groupBy("store_region", "product_name").agg(
+                F.sum("total_revenue").cast("decimal(25,2)").alias("total_revenue")
+            )
+            totals.write.mode("overwrite").parquet(f"{revenue['path']}/{BATCH}={batch_id}")
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = (
+        first_arrivals(lines).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    )
     return _run(writer, available_now)
+
+
+REFINED_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType(), True)] + list(SILVER_SCHEMAS["order_items"].fields)
+)
+
+
+def read_refined(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The refined lines written so far (one emission per line key)."""
+    rows = spark.read.schema(REFINED_SCHEMA).parquet(silver_path)
+    return rows.select(*[f.name for f in SILVER_SCHEMAS["order_items"].fields])
+
+
+def read_regional_revenue(spark: SparkSession, revenue_path: str) -> DataFrame:
+    """The latest regional revenue snapshot (empty before the first batch)."""
+    batches = _batches(spark, revenue_path)
+    if not batches:
+        return spark.createDataFrame([], REVENUE_SCHEMA)
+    return spark.read.schema(REVENUE_SCHEMA).parquet(f"{revenue_path}/{BATCH}={batches[-1]}")
