@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from salesmart import jobs
-from salesmart.plans.reference_sql import DUCKDB_SQL
+from salesmart.plans.duckdb_sql import DUCKDB_SQL
 
 
 def _norm(v):
