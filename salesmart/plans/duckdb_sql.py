@@ -508,6 +508,40 @@ CHECK_VALUE_BOUNDS_SQL = _q("\nUNION ALL\n".join(
     ]
 ))
 
+MULTI_KEY_SORT_SQL = _q("""
+SELECT row_number() OVER (ORDER BY store_region ASC NULLS LAST, total_revenue DESC NULLS FIRST, product_name ASC NULLS LAST)
+         AS position, store_region, product_name, total_revenue
+FROM region_product""")
+
+VALUE_TIERS_SQL = _q("""
+SELECT customer_id, total_spending, tier::INTEGER AS tier,
+       CASE tier WHEN 1 THEN 'High Value' WHEN 2 THEN 'Mid Value' ELSE 'Low Value' END AS value_segment
+FROM (SELECT *, ntile(3) OVER (ORDER BY total_spending DESC NULLS FIRST, customer_id ASC NULLS LAST) AS tier FROM spend)""")
+
+SILVER_REFRESH_SQL = _q("""
+SELECT 'customers' AS table_name, count(*) AS row_count FROM silver_customers
+UNION ALL SELECT 'stores', count(*) FROM silver_stores
+UNION ALL SELECT 'products', count(*) FROM silver_products
+UNION ALL SELECT 'orders', count(*) FROM silver_orders
+UNION ALL SELECT 'order_items', count(*) FROM silver_order_items""")
+
+GOLD_REFRESH_SQL = _q("""
+SELECT 'dim_date' AS table_name, count(*) AS row_count FROM dim_date
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales""")
+
+REPORT_REFRESH_SQL = _q("""
+SELECT 'regional_top_products' AS report, count(*) AS row_count
+FROM (SELECT dense_rank() OVER (PARTITION BY store_region ORDER BY total_revenue DESC NULLS FIRST) AS r FROM region_product)
+WHERE r <= 5
+UNION ALL SELECT 'customer_segments', least(count(*), 15) FROM spend s JOIN dim_customer c USING (customer_id)
+UNION ALL SELECT 'product_affinity', least(count(*), 10) FROM title_pairs
+UNION ALL SELECT 'retention_rate', 1""")
+
+LAYER_SCAN_SQL = _q("SELECT * FROM silver_orders")
+
 # Query name -> DuckDB statement, for the queries whose result SQL states exactly.
 DUCKDB_SQL: dict[str, str] = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
@@ -548,6 +582,12 @@ DUCKDB_SQL: dict[str, str] = {
     "quarterly_cohort_retention": QUARTERLY_COHORT_RETENTION_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "date_keys": DATE_KEYS_SQL,
+    "multi_key_sort": MULTI_KEY_SORT_SQL,
+    "value_tiers": VALUE_TIERS_SQL,
+    "silver_refresh": SILVER_REFRESH_SQL,
+    "gold_refresh": GOLD_REFRESH_SQL,
+    "report_refresh": REPORT_REFRESH_SQL,
+    "layer_scan": LAYER_SCAN_SQL,
     "calendar_spine": CALENDAR_SPINE_SQL,
     "calendar_attributes": CALENDAR_ATTRIBUTES_SQL,
     "region_backfill": REGION_BACKFILL_SQL,
