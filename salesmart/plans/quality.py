@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import (
     is_readable_quantity,
@@ -107,25 +108,35 @@ def check_not_null(silver: dict[str, DataFrame] | None, gold: dict[str, DataFram
     return _union(parts)
 
 
+# Typed columns of the landed tables whose readable values can overflow their type.
+_OVERFLOWS = {"products": {"cost": money_overflows}, "order_items": {"price": money_overflows, "qty": quantity_overflows}}
+
+
 def check_value_bounds(bronze: dict[str, DataFrame]) -> DataFrame:
-    """Landed cells wider than their column, and amounts or quantities that overflow their typed column."""
+    """Landed cells wider than their column, and amounts or quantities that overflow their typed column.
+
+    One scan per table: each row builds the array of its own problems, and
+    only rows with problems are exploded into output rows.
+    """
     parts = []
     for table, widths in BRONZE_WIDTHS.items():
-        df = bronze[table]
-        for col, width in widths.items():
-            parts.append(
-                df.where(F.length(F.col(f"`{col}`")) > width).select(
-                    F.lit(f"stg_{table}").alias("table_name"), F.lit(col).alias("column_name"), "id",
-                    F.col(f"`{col}`").alias("raw_value"), F.lit("too_long").alias("problem"),
-                )
-            )
-    for table, col, overflows in (
-        ("products", "cost", money_overflows), ("order_items", "price", money_overflows), ("order_items", "qty", quantity_overflows)
-    ):
+        problem = T.StructType([
+            T.StructField("column_name", T.StringType()), T.StructField("raw_value", T.StringType()),
+            T.StructField("problem", T.StringType()),
+        ])
+        checks = [
+            F.when(F.length(F.col(f"`{c}`")) > w, F.struct(F.lit(c), F.col(f"`{c}`"), F.lit("too_long")).cast(problem))
+            for c, w in widths.items()
+        ]
+        checks += [
+            F.when(test(c), F.struct(F.lit(c), F.col(c), F.lit("overflow")).cast(problem))
+            for c, test in _OVERFLOWS.get(table, {}).items()
+        ]
+        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        rows = bronze[table].select("id", found.alias("_problems")).where(F.size("_problems") > 0)
         parts.append(
-            bronze[table].where(overflows(col)).select(
-                F.lit(f"stg_{table}").alias("table_name"), F.lit(col).alias("column_name"), "id",
-                F.col(col).alias("raw_value"), F.lit("overflow").alias("problem"),
+            rows.select("id", F.explode("_problems").alias("p")).select(
+                F.lit(f"stg_{table}").alias("table_name"), "p.column_name", "id", "p.raw_value", "p.problem"
             )
         )
     return _union(parts)
@@ -192,25 +203,34 @@ def ambiguous_lookup_keys(
 
 
 def typing_failures(bronze: dict[str, DataFrame]) -> DataFrame:
-    """Per typed column of the rows silver keeps: present source values and those that could not be read."""
+    """Per typed column of the rows silver keeps: present source values and those that could not be read.
 
-    def counts(table: str, column: str, rows: DataFrame, raw: str, typed_failed: F.Column) -> DataFrame:
-        present = na_to_null(raw).isNotNull()
-        return rows.agg(
-            F.count_if(present).alias("present"),
-            F.count_if(present & typed_failed).alias("failed"),
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "present", "failed")
+    One aggregate per table, whatever the number of its typed columns.
+    """
+
+    def counts(table: str, rows: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
+        aggs = []
+        for column, failed in columns.items():
+            present = na_to_null(column).isNotNull()
+            aggs += [F.count_if(present).alias(f"{column}__present"), F.count_if(present & failed).alias(f"{column}__failed")]
+        totals = rows.agg(*aggs)
+        return _union([
+            totals.select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.col(f"{column}__present").alias("present"), F.col(f"{column}__failed").alias("failed"),
+            )
+            for column in columns
+        ])
 
     customers = with_parsed_date(keyed(bronze["customers"], "customers", "customer_id"), "registration_date", "_d")
     orders = with_parsed_date(keyed(bronze["orders"], "orders", "order_id"), "date", "_d")
     products = with_money(keyed(bronze["products"], "products", "product_id"), "cost", "_m")
     items = with_money(keyed(bronze["order_items"], "order_items", "item_id"), "price", "_m")
     return _union([
-        counts("customers", "registration_date", customers, "registration_date", F.col("_d").isNull()),
-        counts("orders", "date", orders, "date", F.col("_d").isNull()),
-        counts("products", "cost", products, "cost", F.col("_m").isNull()),
-        counts("order_items", "price", items, "price", F.col("_m").isNull()),
-        counts("order_items", "qty", items, "qty", ~is_readable_quantity("qty")),
+        counts("customers", customers, {"registration_date": F.col("_d").isNull()}),
+        counts("orders", orders, {"date": F.col("_d").isNull()}),
+        counts("products", products, {"cost": F.col("_m").isNull()}),
+        counts("order_items", items, {"price": F.col("_m").isNull(), "qty": ~is_readable_quantity("qty")}),
     ])
 
 
