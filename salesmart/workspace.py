@@ -16,14 +16,19 @@ WAREHOUSE_CONF = "salesmart.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by `spark.checkpoint.dir`."""
+    """The cluster's shared folder, as named by `spark.checkpoint.dir`.
+
+    A session that names none falls back to a folder under its SQL
+    warehouse (`spark.sql.warehouse.dir`), the other location a cluster
+    configures for shared tables.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints and stored tables")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesmart-shared"
     return path.rstrip("/")
 
 
