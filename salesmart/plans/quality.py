@@ -153,7 +153,9 @@ def silver_rejects(bronze: dict[str, DataFrame], hot_rows: int | None = None) ->
     for table, source in SOURCE_ID.items():
         rows = with_surrogate_key(bronze[table].select("id", F.col(f"`{source}`").alias("_src")), "_src", "_key")
         rows = rows.select("id", "_key")
-        hot = hot_keys(rows.select("_key"), hot_rows or hot_rows_setting(rows.sparkSession))
+        threshold = hot_rows or hot_rows_setting(rows.sparkSession)
+        # A key can only be hot in a table of at least `threshold` rows.
+        hot = hot_keys(rows.select("_key"), threshold) if bronze[table].count() >= threshold else None
         kept = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("id").alias("kept_id"))
         matched = balanced_join(rows, kept, ["_key"], "left", spread_by=["id"], hot=hot)
         parts.append(
