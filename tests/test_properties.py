@@ -174,3 +174,10 @@ def test_csv_extra_field_fails(spark, tmp_path):
     path.write_text("item,order,product,qty,price\n1,2,Lamp,1,5\n2,2,Lamp,1,5,oops\n", encoding="utf-8")
     with pytest.raises(Exception):
         csvsrc.scan_csv(spark, str(path), BRONZE_COLUMNS["order_items"]).collect()
+
+
+def test_salted_rejects_equal_plain_rejects(spark, small_dir):
+    bronze = Warehouse.from_landed(spark, small_dir).bronze
+    salted = quality.silver_rejects(bronze, hot_rows=2)
+    plain = quality.silver_rejects(bronze, hot_rows=1 << 40)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
