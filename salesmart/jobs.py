@@ -435,3 +435,8 @@ def approx_pair_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, landed_dir: str) -> DataFrame:
     w = _wh(spark, landed_dir)
     return analytics.customer_lifetime_value(w.fact_sales, w.dim_date, w.dim_customer)
+
+
+def category_affinity(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return reports.category_affinity(w.fact_sales, w.dim_product)

@@ -508,6 +508,11 @@ CHECK_VALUE_BOUNDS_SQL = _q("\nUNION ALL\n".join(
     ]
 ))
 
+CATEGORY_AFFINITY_SQL = _q("""
+SELECT pa.category AS primary_category, pb.category AS secondary_category, count(*) AS times_purchased_together
+FROM line_pairs l JOIN dim_product pa ON l.product_id_a = pa.product_id JOIN dim_product pb ON l.product_id_b = pb.product_id
+GROUP BY ALL""")
+
 MULTI_KEY_SORT_SQL = _q("""
 SELECT row_number() OVER (ORDER BY store_region ASC NULLS LAST, total_revenue DESC NULLS FIRST, product_name ASC NULLS LAST)
          AS position, store_region, product_name, total_revenue
@@ -583,6 +588,7 @@ DUCKDB_SQL: dict[str, str] = {
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "date_keys": DATE_KEYS_SQL,
     "multi_key_sort": MULTI_KEY_SORT_SQL,
+    "category_affinity": CATEGORY_AFFINITY_SQL,
     "value_tiers": VALUE_TIERS_SQL,
     "silver_refresh": SILVER_REFRESH_SQL,
     "gold_refresh": GOLD_REFRESH_SQL,

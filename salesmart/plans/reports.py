@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.baskets import title_pair_counts
+from ..operators.baskets import attribute_pair_counts, title_pair_counts
 from ..operators.lookup import balanced_join
 from ..operators.ranking import global_positions, global_top_k, top_n_per_group, value_tiers
 
@@ -194,3 +194,13 @@ def star_join(
         spread_by=["item_id"], hot=hot.product_ids if hot is not None else None,
     )
     return lines.select("item_id", "full_date", "customer_name", "store_region", "product_title", "quantity", "revenue")
+
+
+def category_affinity(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Line-pair counts between the categories of products bought in the same order.
+
+    Pairs are formed as for product affinity (the first product has the
+    smaller id), then counted per (primary category, secondary category);
+    a NULL category is a value of its own.
+    """
+    return attribute_pair_counts(fact, dim_product, "category", ("primary_category", "secondary_category"))
