@@ -63,7 +63,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     if first is None:
         return []
     line = first[0]
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):  # byte order mark
         line = line[1:]
     return next(csv.reader([line]))
 

@@ -181,3 +181,11 @@ def test_salted_rejects_equal_plain_rejects(spark, small_dir):
     salted = quality.silver_rejects(bronze, hot_rows=2)
     plain = quality.silver_rejects(bronze, hot_rows=1 << 40)
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_csv_header_with_byte_order_mark(spark, tmp_path):
+    path = tmp_path / "order_items.csv"
+    # Made-up lines behind a UTF-8 byte order mark; a quoted cell holds a comma, a quote and a line break.
+    path.write_text('\ufeffItem,Order,Product,Qty,Price\n1,2,"Lamp, ""big""\nnew",1,5\n3,4,NA,,x\n', encoding="utf-8")
+    rows = [tuple(r) for r in csvsrc.scan_csv(spark, str(path), BRONZE_COLUMNS["order_items"]).orderBy("file_row").collect()]
+    assert rows == [(1, "1", "2", 'Lamp, "big"\nnew', "1", "5"), (2, "3", "4", None, None, "x")]
