@@ -10,6 +10,7 @@ QUERIES = [
     "regional_top_products", "customer_segments", "product_affinity", "retention_rate", "pair_counts",
     "basket_pairs", "star_join", "fact_sales", "silver_order_items", "silver_orders", "check_foreign_keys",
     "silver_rejects", "quarterly_cohort_retention", "revenue_by_quarter_region", "approx_pair_counts",
+    "category_affinity", "customer_lifetime_value", "check_value_bounds", "typing_failures",
 ]
 
 
