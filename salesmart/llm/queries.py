@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, packing, simhash, winnowing
+from salesmart.llm import bpe, packing, quality, repeats, simhash, surrogates, winnowing
 from salesmart.llm.tokens import tokenizer_file
 
+KEY_CONF = "salesmart.surrogate.key"
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret that surrogates are drawn with, from the session; without one they can be recomputed by anybody."""
+    return spark.conf.get(KEY_CONF, "not secret").encode()
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -33,3 +40,23 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document and digests of its ids and of the text decoded from them."""
     encoded = bpe.encode_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, with surrogates in the place of personal data."""
+    return surrogates.replace_personal_data(documents(spark, data_dir), surrogate_key(spark))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality of every document; a third of all doc_ids, `held_out`, takes no part in the training."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = quality.with_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that start earlier in the corpus."""
+    left = repeats.without_repeats(documents(spark, data_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

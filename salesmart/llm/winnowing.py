@@ -27,7 +27,7 @@ def code_points(text: str) -> np.ndarray:
 
 
 def gram_hashes(codes: np.ndarray, k: int) -> np.ndarray:
-    """32-bit hash of every k neighbouring codes; one hash of all codes if they are fewer."""
+    """64-bit hash of every k neighbouring codes; one hash of all codes if they are fewer."""
     k = min(k, len(codes))
     hashes, width, doubled = np.zeros(len(codes) + 1, np.uint64), 0, (codes + np.uint64(1)) * MIX
     size, power = 1, BASE
@@ -41,15 +41,14 @@ def gram_hashes(codes: np.ndarray, k: int) -> np.ndarray:
             if k:
                 doubled = doubled[:-size] * power + doubled[size:]
                 size, power = 2 * size, power * power
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
-    return hashes >> np.uint64(32)
+        return (hashes ^ (hashes >> np.uint64(32))) * MIX
 
 
 def winnow(text: str, k: int = GRAM, window: int = WINDOW) -> np.ndarray:
     """Kept hashes in order of position, as hash << 32 | position; a short text keeps one, an empty text none."""
     if not text:
         return np.zeros(0, np.uint64)
-    hashes = gram_hashes(code_points(text), k)
+    hashes = gram_hashes(code_points(text), k) >> np.uint64(32)
     window = min(window, len(hashes))
     least = (hashes << np.uint64(32)) | (LOW - np.arange(len(hashes), dtype=np.uint64))
     size = 1
