@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -42,14 +42,14 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and the fingerprint of its whole text as a signed long `bits`."""
+    """doc_id, a hash `text_hash` and the fingerprint `bits` (signed) of every whole text."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.array([simhash(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "bits": bits})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"], "bits": bits})
 
-    return docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, bits long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(hashed, "doc_id long, text_hash long, bits long")
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
@@ -131,16 +131,26 @@ def near_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """doc_id, `bits` and `component_id`, the smallest doc_id reachable over links of at most `distance` bits.
+    """doc_id, text_hash, `bits` and `component_id`, the smallest doc_id reachable over links of at most `distance` bits.
 
-    Documents without words share fingerprint 0.  NULL texts are empty; rows
-    without doc_id link like others but name no component unless they stand
-    alone (then NULL); repeated rows stay; an empty table gives no rows.
+    `component` identifies the group by itself.  Documents without words share
+    fingerprint 0.  NULL texts are empty; rows without doc_id link like others
+    but name their group only if none has a doc_id (then NULL); repeated rows
+    stay; an empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle))
     least = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
     groups = connected_components(near_links(least, distance)).withColumnRenamed("node", "bits")
     named = least.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_bits = named.join(smallest, "component").select("bits", "component_id")
-    return prints.join(by_bits, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(named.join(smallest, "component").select("bits", "component", "component_id"), "bits")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """`docs` with one document of each near-duplicate group: the one with the smallest doc_id, and one of its repeated rows."""
+    groups = materialize(near_duplicate_groups(docs, shingle, distance))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    stay = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("__stays"), F.col("first.text_hash").alias("__text_hash"))
+    found = docs.withColumn("__text_hash", F.xxhash64("text")).join(stay, "__text_hash").where(F.col("doc_id").eqNullSafe(F.col("__stays")))
+    repeated = Window.partitionBy("__text_hash", "__stays").orderBy(F.lit(0))
+    return found.withColumn("__row", F.row_number().over(repeated)).where("__row = 1").select(docs.columns)
