@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, packing, quality, repeats, simhash, surrogates, winnowing
+from salesmart.llm import bpe, packing, quality, repeats, shards, simhash, surrogates, winnowing
 from salesmart.llm.tokens import tokenizer_file
+from salesmart.workspace import scratch_dir
 
+ORDER_KEY = 20240229
 KEY_CONF = "salesmart.surrogate.key"
 
 
@@ -60,3 +62,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 20 words that start earlier in the corpus."""
     left = repeats.without_repeats(documents(spark, data_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as binary shards in a random training order, to a new folder, and returns where each sequence is."""
+    folder = scratch_dir(spark, "training-order")
+    return shards.write_training_order(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), folder, ORDER_KEY).withColumn("folder", F.lit(folder))

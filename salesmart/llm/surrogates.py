@@ -10,13 +10,15 @@ data, are drawn again.
 
 from __future__ import annotations
 
+import functools
 import hmac
 import json
+import operator
 import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.workspace import materialize
@@ -48,12 +50,19 @@ ENTITY = re.compile(
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
-    r"|(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})"
+    r"|(?:\b(?:[Pp]assword|PASSWORD|[Pp]asswd|PASSWD|pwd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi_?[Kk]ey|API_?KEY)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})"
     r"|(?P<hex>\b(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}\b)"
     rf"|\b(?P<title>{'|'.join(t for titles in TITLES.values() for t in titles)})\b\.? (?P<name>(?=[^\W\d_a-zа-я]){NAME}(?: (?=[^\W\d_a-zа-я]){NAME})?)"
 )
-#: What a text must hold to have any entity; Spark looks for it before Python reads the text.
-SIGN = rf"[0-9@]|(?i:password|passwd|pwd|secret|token|api_?key)|\b({'|'.join(t for titles in TITLES.values() for t in titles)})\b"
+#: Parts of every form of address and every name of a secret; texts with neither these nor digits nor "@" have no entities.
+SIGNS = ("Mr", "Ms", "Miss", "Mister", "Madam", "Mademoiselle", "Mme", "Monsieur", "Sir", "Sr", "Herr", "Frau", "Señor", "господин", "госпожа")
+SECRET_SIGNS = ("assw", "pwd", "ecret", "oken", "pi_key", "pikey", "piKey", "pi_Key")
+
+
+def may_have_entities(text: Column) -> Column:
+    """A cheap test that Spark makes before Python reads a text."""
+    signs = [*SIGNS, *SECRET_SIGNS, *map(str.upper, SECRET_SIGNS)]
+    return F.coalesce(functools.reduce(operator.or_, (F.contains(text, F.lit(s)) for s in signs), text.rlike("[0-9@]")), F.lit(False))
 
 
 def script(word: str) -> str:
@@ -170,7 +179,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     stays empty.  Only texts with a sign of personal data are shuffled.
     """
     columns = docs.columns
-    signed = F.coalesce(F.col("text").rlike(SIGN), F.lit(False))
+    signed = may_have_entities(F.col("text"))
     marked = docs.where(signed).withColumns({"__text_a": F.xxhash64("text"), "__text_b": F.hash("text")})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
