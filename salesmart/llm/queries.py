@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, packing, quality, repeats, shards, simhash, surrogates, winnowing
+from salesmart.llm import bpe, packing, quality, repeats, search, shards, simhash, surrogates, winnowing
 from salesmart.llm.tokens import tokenizer_file
 from salesmart.workspace import scratch_dir
 
@@ -68,3 +68,9 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as binary shards in a random training order, to a new folder, and returns where each sequence is."""
     folder = scratch_dir(spark, "training-order")
     return shards.write_training_order(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), folder, ORDER_KEY).withColumn("folder", F.lit(folder))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, of every document whose doc_id is divisible by 50."""
+    docs = documents(spark, data_dir)
+    return search.search(docs, docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
