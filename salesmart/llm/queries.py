@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, packing, quality, repeats, search, shards, simhash, surrogates, winnowing
+from salesmart.llm import bpe, packing, pitman_yor, quality, repeats, search, shards, simhash, surrogates, winnowing
 from salesmart.llm.tokens import tokenizer_file
 from salesmart.workspace import scratch_dir
 
@@ -74,3 +74,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches, among all documents, of every document whose doc_id is divisible by 50."""
     docs = documents(spark, data_dir)
     return search.search(docs, docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a Pitman-Yor model; a seventh of all doc_ids, `held_out`, takes no part in the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = documents(spark, data_dir)
+    return pitman_yor.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
