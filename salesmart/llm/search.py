@@ -24,7 +24,7 @@ from salesmart.llm.simhash import LOWER
 from salesmart.workspace import materialize
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 10_000
 BLOCK, BLOCKS_AT_ONCE = 64, 16
 FREQUENT = 1 / 16
 DECIMALS = 6
@@ -39,24 +39,24 @@ def terms(text: str | None) -> np.ndarray:
 class Shard:
     """Index of some documents for queries with the statistics of the whole corpus."""
 
-    def __init__(self, ids: list[int | None], texts: list[str | None], mean_length: float):
-        found = [np.unique(terms(t), return_counts=True) for t in texts]
+    def __init__(self, ids: list[int | None], found: list[tuple[np.ndarray, np.ndarray]], mean_length: float):
+        """`found` has the distinct terms of each document and how often each occurs."""
         lengths = np.array([c.sum() for _, c in found], float)
         self._terms, term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
         # Alike documents share blocks, which keeps the bounds low: first by the most frequent word, then by length.
         commonest = np.array([t[c.argmax()] if len(t) else 0 for t, c in found])
-        place = np.empty(len(texts), np.int64)
-        place[np.lexsort((lengths, commonest))] = np.arange(len(texts))
+        place = np.empty(len(found), np.int64)
+        place[np.lexsort((lengths, commonest))] = np.arange(len(found))
         document = np.repeat(place, [len(t) for t, _ in found])
         count = np.concatenate([c for _, c in found])
         norm = K1 * (1 - B + B * np.repeat(lengths, [len(t) for t, _ in found]) / mean_length)
         gain = (count * (K1 + 1) / (count + norm)).astype(np.float32)
-        self.size = -(-len(texts) // BLOCK) * BLOCK
+        self.size = -(-len(found) // BLOCK) * BLOCK
         self.ids = np.full(self.size, None, object)
         self.ids[place] = ids
-        self.real = np.arange(self.size) < len(texts)
+        self.real = np.arange(self.size) < len(found)
         held = np.bincount(term, minlength=len(self._terms))
-        frequent = np.flatnonzero(held > FREQUENT * len(texts))
+        frequent = np.flatnonzero(held > FREQUENT * len(found))
         self._column = np.full(len(self._terms), -1)
         self._column[frequent] = np.arange(len(frequent))
         dense = self._column[term] >= 0
@@ -121,7 +121,7 @@ def weighted_queries(queries: DataFrame, counts: DataFrame, documents: int) -> D
 
     held = queries.select("query_id", "text").mapInPandas(split, "query_id long, term long").distinct().join(counts, "term")
     weight = F.log(1 + (documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    return held.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("terms")).select("query_id", "terms.term", "terms.weight")
+    return held.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.cast("float").alias("weight")))).alias("terms")).select("query_id", "terms.term", "terms.weight")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -137,19 +137,19 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     shards = max(1, -(-n // SHARD_DOCUMENTS))
     asked = weighted_queries(queries.where("query_id IS NOT NULL"), counts.where("term IS NOT NULL"), n)
     everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select("shard", F.lit(1).alias("turn"), F.col("query_id").alias("id"), F.lit(None).cast("string").alias("text"), "term", "weight")
-    none = [F.lit(None).cast(t).alias(c) for c, t in (("term", "array<long>"), ("weight", "array<double>"))]
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("term", "array<long>"), ("weight", "array<float>"))]
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("turn"), F.col("doc_id").alias("id"), "text", *none)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, texts, index = [], [], None
+        ids, held, index = [], [], None
         for batch in batches:
             new = batch["turn"] == 0
             ids += batch["id"][new].astype("Int64").astype(object).where(batch["id"][new].notna(), None).tolist()
-            texts += batch["text"][new].tolist()
+            held += [(term, n.astype(np.int32)) for term, n in (np.unique(terms(t), return_counts=True) for t in batch["text"][new])]
             rows = []
             for query, term, weight in batch.loc[~new, ["id", "term", "weight"]].itertuples(index=False):
-                index = index or (Shard(ids, texts, words / n) if texts else None)
-                texts = []
+                if held:
+                    index, held = Shard(ids, held, words / n), []
                 if index:
                     places, scores = index.best(np.asarray(term), np.asarray(weight), k)
                     rows += sorted(((int(query), index.ids[p], s) for p, s in zip(places, scores, strict=True)), key=lambda r: (-r[2], r[1] is None, r[1] or 0))[:k]
