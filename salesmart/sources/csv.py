@@ -21,7 +21,7 @@ from ..functions import match_headers, na_to_null
 
 log = logging.getLogger(__name__)
 
-_SPARE = "_extra_field"
+_RECORD = "_malformed_record"
 _ROW = "_row_in_split"
 
 
@@ -55,17 +55,17 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Header fields of the first file, parsed with CSV quoting rules (one line, read on the driver)."""
-    files = csv_files(spark, path)
-    if not files:
-        return []
-    first = spark.read.text(files[0]).first()
-    if first is None:
-        return []
-    line = first[0]
-    if line.startswith("\ufeff"):  # byte order mark
-        line = line[1:]
-    return next(csv.reader([line]))
+    """Header fields that all files of `path` share: their first line that is not blank, parsed with CSV quoting rules."""
+    header: list[str] = []
+    for file in csv_files(spark, path):
+        first = spark.read.text(file).where(F.trim(F.regexp_replace("value", "^\ufeff", "")) != "").first()
+        if first is None:
+            continue
+        found = next(csv.reader([first[0].removeprefix("\ufeff")]))  # byte order mark
+        if header and found != header:
+            raise ValueError(f"{file} has other columns than the files before it: {found}, not {header}")
+        header = found
+    return header
 
 
 def scan_csv(
@@ -92,7 +92,7 @@ def scan_csv(
 
     width = len(header)
     fields = [T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)]
-    fields.append(T.StructField(_SPARE, T.StringType(), True))
+    fields.append(T.StructField(_RECORD, T.StringType(), True))
     raw = (
         spark.read.schema(T.StructType(fields))
         .option("header", True)
@@ -101,6 +101,8 @@ def scan_csv(
         .option("escape", '"')
         .option("quote", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _RECORD)
+        .option("columnPruning", False)
         .option("encoding", "UTF-8")
         .csv(files)
     )
@@ -111,10 +113,12 @@ def scan_csv(
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias(_ROW),
     )
+    # Spark keeps the text of records that are too short or too long; only the latter have a comma for every column.
+    commas = F.length(F.regexp_replace(F.regexp_replace(_RECORD, '"(?:[^"]|"")*"', ""), "[^,]", ""))
     checked = stamped.where(
         F.when(
-            F.col(_SPARE).isNotNull(),
-            F.raise_error(F.concat(F.lit("CSV line has more fields than its header in "), F.col("_file"))),
+            commas >= width,
+            F.raise_error(F.concat_ws(" ", F.lit("CSV line has more fields than its header in"), "_file", F.lit("after cell"), "_c0")),
         ).otherwise(F.lit(True))
     )
     splits = checked.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))
@@ -147,7 +151,7 @@ def with_lineage(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
-def land_table(spark: SparkSession, path: str, columns: list[str], loaded_at: datetime) -> DataFrame:
+def land_table(spark: SparkSession, path: str, columns: list[str], loaded_at: datetime, multi_line: bool = True) -> DataFrame:
     """A bronze table from one CSV input: `id` (load order), the text columns, `loaded_at`."""
-    rows = with_lineage(scan_csv(spark, path, columns), loaded_at)
+    rows = with_lineage(scan_csv(spark, path, columns, multi_line), loaded_at)
     return rows.select(F.col("load_order").alias("id"), *[F.col(f"`{c}`") for c in columns], "loaded_at")

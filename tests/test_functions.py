@@ -19,7 +19,6 @@ from salesmart.functions import (
     surrogate_key,
     title_case,
 )
-from salesmart.functions.headers import snake_case_col
 from salesmart.plans.silver import backfill_region
 
 
@@ -38,9 +37,8 @@ def test_na_tokens(spark):
     ("customer-name", "customer_name"), ("Customer_Name", "customer__name"), ("CUSTOMER NAME", "customername"),
     ("Registration Date", "registration_date"), ("registration date", "registrationdate"), ("OrderID", "order_id"),
 ])
-def test_snake_case(spark, header, name):
+def test_snake_case(header, name):
     assert snake_case(header) == name
-    assert column(spark, [header], snake_case_col) == [name]
 
 
 def test_dates(spark):

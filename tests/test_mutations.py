@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import quality, refresh, reports
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import BRONZE_COLUMNS, bronze_schema
-from salesmart.sources.csv import land_table, run_timestamp
+from salesmart.sources.csv import land_table, run_timestamp, scan_csv
 from salesmart.sources.store import LayerStore
 
 from test_end_to_end import FILES, key
@@ -120,3 +120,35 @@ def test_missing_customers_file_leaves_orders_without_customer(spark, tmp_path):
     w = Warehouse(landed(spark, tmp_path, files))
     assert w.orders.where(F.col("customer_id").isNotNull()).count() == 0
     assert reports.customer_segments(w.fact_sales, w.dim_customer).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "a,b\n1,2,,oops\n", "a,b\n1,2,\n", 'a,b\n"1,5",2,3\n',
+])
+def test_a_line_with_extra_fields_fails(spark, tmp_path, text):
+    # Deliberately corrupted text.
+    (tmp_path / "t.csv").write_text(text)
+    with pytest.raises(Exception, match="more fields than its header"):
+        scan_csv(spark, str(tmp_path / "t.csv"), ["a", "b"]).collect()
+
+
+def test_blank_first_line_short_lines_and_quoted_commas(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('\na,b\n1\n\n"1,5","x\ny"\n')
+    rows = scan_csv(spark, str(tmp_path / "t.csv"), ["a", "b"]).orderBy("file_row").collect()
+    assert [(r.a, r.b) for r in rows] == [("1", None), ("1,5", "x\ny")]
+
+
+def test_part_files_must_share_a_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(ValueError, match="other columns"):
+        scan_csv(spark, str(tmp_path), ["a", "b"])
+
+
+def test_a_run_that_stops_midway_leaves_the_stored_layer(spark, tmp_path):
+    store, schemas = LayerStore(spark, str(tmp_path)), {"x": spark.range(1).schema, "y": spark.range(1).schema}
+    refresh._store_layer(store, "silver", {"x": spark.range(1), "y": spark.range(1)}, schemas, lambda _: [])
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        refresh._store_layer(store, "silver", {"x": spark.range(2), "y": broken}, schemas, lambda _: [])
+    assert [store.count("silver", t, schemas[t]) for t in "xy"] == [1, 1]
