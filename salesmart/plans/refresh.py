@@ -1,8 +1,8 @@
 """Refresh jobs: land, build, check and store the warehouse layers.
 
-A layer is built into a staging folder of this run, checked there, and only
-then copied over the stored tables, so a failing check leaves the stored
-layer (and every later one) as it was.  Reruns overwrite; nothing appends.
+A layer is written to a folder of this run, checked there, and published as
+one unit, so a failing check or a stop leaves the stored layer (and every later
+one) as it was.  Reruns replace; nothing appends.
 """
 
 from __future__ import annotations
@@ -36,60 +36,42 @@ def _fail_on_rows(layer: str, check: str, rows: DataFrame) -> None:
         raise CheckFailed(layer, check, [r.asDict() for r in sample])
 
 
-class _Staging:
-    """Tables of one layer written to a folder of this run, checked, then published."""
-
-    def __init__(self, store: LayerStore, layer: str):
-        self.store = store
-        self.layer = layer
-        self.stage = LayerStore(store.spark, f"{store.root}/_staging/{layer}-{uuid.uuid4().hex}")
-
-    def write(self, tables: dict[str, DataFrame], schemas: dict) -> dict[str, DataFrame]:
-        staged = {}
-        for name, df in tables.items():
-            self.stage.overwrite(self.layer, name, df)
-            staged[name] = self.stage.scan(self.layer, name, schemas[name])
-        return staged
-
-    def publish(self, staged: dict[str, DataFrame]) -> dict[str, int]:
-        counts = {}
-        for name, df in staged.items():
-            self.store.overwrite(self.layer, name, df)
-            counts[name] = self.store.count(self.layer, name, df.schema)
-        return counts
-
-    def discard(self) -> None:
-        self.store.remove_own(self.stage.root)
-
-
 def _store_layer(store: LayerStore, layer: str, tables: dict[str, DataFrame], schemas: dict, checks) -> dict[str, int]:
-    staging = _Staging(store, layer)
+    """Writes the tables to a folder of this run, checks them there and publishes them together."""
+    run = f"run-{uuid.uuid4().hex}"
+    folder = LayerStore(store.spark, f"{store.root}/{layer}")
     try:
-        staged = staging.write(tables, schemas)
-        for check, rows in checks(staged):
+        for name, df in tables.items():
+            folder.overwrite(run, name, df)
+        stored = {name: folder.scan(run, name, schemas.get(name, df.schema)) for name, df in tables.items()}
+        for check, rows in checks(stored):
             _fail_on_rows(layer, check, rows)
-        return staging.publish(staged)
-    finally:
-        staging.discard()
+        counts = {name: stored[name].count() for name in schemas}
+        store.publish(layer, run)
+        return counts
+    except BaseException:
+        store.remove_own(f"{store.root}/{layer}/{run}")
+        raise
 
 
 def ingest_csv_directory(
-    spark: SparkSession, csv_dir: str, store: LayerStore, loaded_at: datetime | None = None
+    spark: SparkSession, csv_dir: str, store: LayerStore, loaded_at: datetime | None = None, multi_line: bool = True
 ) -> dict[str, int]:
     """Land `<table>.csv` for each of the five tables into bronze; returns stored row counts.
 
     A missing file is skipped with a warning and leaves its table empty; a
     missing directory is an error.  Text wider than its column fails the
-    layer before anything is stored.
+    layer before anything is stored.  Files without line breaks in cells can
+    be read in parallel with `multi_line=False`.
     """
     if not is_directory(spark, csv_dir):
-        raise FileNotFoundError(f"CSV directory not found: {csv_dir}")
+        raise FileNotFoundError(f"{csv_dir} is not a folder of CSV files")
     loaded_at = loaded_at or run_timestamp()
     tables = {}
     for table, columns in BRONZE_COLUMNS.items():
         path = f"{csv_dir.rstrip('/')}/{table}.csv"
         if path_exists(spark, path):
-            tables[table] = land_table(spark, path, columns, loaded_at)
+            tables[table] = land_table(spark, path, columns, loaded_at, multi_line)
         else:
             log.warning("no %s.csv in %s: bronze %s stays empty", table, csv_dir, table)
             tables[table] = spark.createDataFrame([], bronze_schema(table))
@@ -114,14 +96,16 @@ def read_gold(store: LayerStore) -> dict[str, DataFrame]:
 
 
 def refresh_silver(bronze: dict[str, DataFrame], store: LayerStore) -> dict[str, int]:
-    """Build, check (keys, references, value bounds) and store the five silver tables as one unit."""
+    """Build, check (keys, references, NOT NULL, value bounds) and store the five silver tables, and the rows they leave out as `rejects`, as one unit."""
     wh = Warehouse(bronze)
-    tables = wh.silver()
+    tables = wh.silver() | {"rejects": quality.silver_rejects(bronze)}
 
     def checks(staged):
+        staged = {name: staged[name] for name in SILVER_SCHEMAS}
         yield "check_unique_keys", quality.check_unique_keys(staged, None)
         yield "check_foreign_keys", quality.check_foreign_keys(staged, None)
-        yield "check_value_bounds", quality.check_value_bounds(bronze).where(F.col("problem") == "overflow")
+        yield "check_not_null", quality.check_not_null(staged, None)
+        yield "check_value_bounds", quality.check_value_bounds(bronze)
 
     return _store_layer(store, "silver", tables, SILVER_SCHEMAS, checks)
 
