@@ -21,35 +21,9 @@ from .sources.store import LayerStore
 from .workspace import warehouse_dir
 
 
-_PLANS: dict[tuple, Warehouse] = {}
-
-
-def _fingerprint(spark: SparkSession, landed_dir: str) -> tuple:
-    """Paths, sizes and modification times of the landed files, so changed inputs get a new plan."""
-    from .schemas import BRONZE_COLUMNS
-    from .sources.csv import _hadoop_path
-    from .sources.landed import landed_path
-
-    parts = []
-    for table in BRONZE_COLUMNS:
-        p, fs = _hadoop_path(spark, landed_path(landed_dir, table))
-        for status in fs.listStatus(p):
-            parts.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
-    return tuple(sorted(parts))
-
-
 def _wh(spark: SparkSession, landed_dir: str) -> Warehouse:
-    """The lazily built warehouse plans over `landed_dir`, reused within a session while the files are unchanged.
-
-    Only the DataFrame plans are reused; every query still reads and
-    computes from the landed files when it runs.
-    """
-    key = (id(spark), spark.sparkContext.applicationId, landed_dir, _fingerprint(spark, landed_dir))
-    if key not in _PLANS:
-        if len(_PLANS) > 8:
-            _PLANS.clear()
-        _PLANS[key] = Warehouse.from_landed(spark, landed_dir)
-    return _PLANS[key]
+    """The lazily built warehouse plans over `landed_dir`."""
+    return Warehouse.from_landed(spark, landed_dir)
 
 
 # Dashboard reports ---------------------------------------------------------

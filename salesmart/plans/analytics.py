@@ -35,10 +35,9 @@ def daily_sales(fact: DataFrame) -> DataFrame:
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
-    """Lines, units, revenue and unpriced lines of every order that has lines."""
+    """Lines, units, revenue and unpriced lines of every order that has lines; lines without order id form one."""
     return (
-        fact.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        fact.groupBy("order_id")
         .agg(
             _lines(),
             F.sum("quantity").cast("bigint").alias("units"),
@@ -49,8 +48,8 @@ def order_totals(fact: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(fact: DataFrame) -> DataFrame:
-    """Number of orders per line count."""
-    per_order = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(_lines())
+    """Number of orders per line count; lines without order id count as one order, so every fact line is counted."""
+    per_order = fact.groupBy("order_id").agg(_lines())
     return per_order.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"))
 
 

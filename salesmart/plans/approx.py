@@ -4,7 +4,7 @@
   quarters (mergeable, so a day's sketch is built once and reused).
 - Order value quantiles per region: Greenwald-Khanna summaries
   (`percentile_approx`), which return actual order totals.
-- Top products by lines: merged Misra-Gries summaries in bounded memory.
+- Top products by lines: Spark's frequent-items sketch, in bounded memory.
 - Frequent product pairs: exact counts for the only pairs that can reach
   the reporting threshold, found with an a-priori bound, so the long tail
   of rare pairs is never materialised.
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..operators.baskets import order_product_lines
 from ..operators.lookup import balanced_join
-from ..operators.sketches import frequent_items
 from ..workspace import materialize
 
 TOTAL = "decimal(25,2)"
@@ -66,24 +65,26 @@ def order_value_quantiles(
 
 def approx_top_products(
     fact: DataFrame, dim_product: DataFrame, hot_products: DataFrame | None = None,
-    k: int = 2000, report_share: float = 0.009,
+    tracked: int = 10_000, report_share: float = 0.009,
 ) -> DataFrame:
     """Titles on the most order lines with estimated line counts, from one bounded-memory pass.
 
-    With `k` counters per task the estimate is at most N/(k+1) below the
-    true count (0.05% of N for k=2000), so reporting estimates of at least
-    `report_share` of N (0.9%) lists every title above 1% of the lines and
-    none below 0.9%.
+    At most 1 / `report_share` titles can hold `report_share` (0.9%) of the
+    lines each, so Spark's frequent-items sketch is asked for more than that.
+    With `tracked` items its estimates are within 0.03% of all lines: every
+    title above 1% is listed and none below 0.85%.
     """
     lines = fact.where(F.col("product_id").isNotNull()).select("item_id", "product_id")
     titled = balanced_join(
         lines, dim_product.select("product_id", F.col("title").alias("product_title")), ["product_id"], "inner",
         spread_by=["item_id"], hot=hot_products,
     )
-    summary = materialize(frequent_items(titled, "product_title", k))
-    n = summary.where("is_total").select(F.sum("count")).scalar()
-    return summary.where(~F.col("is_total") & (F.col("count") >= F.lit(report_share) * n)).select(
-        F.col("item").alias("product_title"), F.col("count").alias("lines_estimate")
+    most = int(2 / report_share)
+    sketch = titled.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(product_title, {most}, {tracked})").alias("top"))
+    return (
+        sketch.select("n", F.explode("top").alias("top"))
+        .where(F.col("top.count") >= F.lit(report_share) * F.col("n"))
+        .select(F.col("top.item").alias("product_title"), F.col("top.count").alias("lines_estimate"))
     )
 
 

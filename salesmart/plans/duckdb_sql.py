@@ -247,10 +247,10 @@ FROM fact_sales WHERE date_key IS NOT NULL GROUP BY date_key""")
 ORDER_TOTALS_SQL = _q("""
 SELECT order_id, count(*) AS lines, sum(quantity)::BIGINT AS units, sum(revenue)::DECIMAL(25,2) AS revenue,
        count(*) FILTER (WHERE revenue IS NULL) AS unpriced_lines
-FROM fact_sales WHERE order_id IS NOT NULL GROUP BY order_id""")
+FROM fact_sales GROUP BY order_id""")
 
 BASKET_SIZE_DISTRIBUTION_SQL = _q("""
-SELECT lines, count(*) AS orders FROM (SELECT order_id, count(*) AS lines FROM fact_sales WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT lines, count(*) AS orders FROM (SELECT order_id, count(*) AS lines FROM fact_sales GROUP BY order_id)
 GROUP BY lines""")
 
 REVENUE_BY_ORDER_STATUS_SQL = _q("""
