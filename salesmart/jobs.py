@@ -270,7 +270,7 @@ def resolve_item_product(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def items_with_orders(spark: SparkSession, landed_dir: str) -> DataFrame:
     w = _wh(spark, landed_dir)
-    return gold.items_with_orders(w.order_items, w.orders, w.hot.order_ids).select(
+    return gold.items_with_orders(w.order_items, w.orders).select(
         "item_id", "order_id", "order_date", "customer_id", "store_id"
     )
 

@@ -46,15 +46,16 @@ def dim_store(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", "title", "city", "region")
 
 
-def items_with_orders(items: DataFrame, orders: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
+def items_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each line with order date, customer and store of its order (left join on order_id).
 
     A line of an unknown order keeps NULLs; an order id repeated by fan-out
     repeats the line.  Lines without an order id are spread, not sent to the
-    partition of the NULL hash.
+    partition of the NULL hash.  Orders are small baskets, so no order id is
+    looked for that would need salting; adaptive skew splitting covers a freak.
     """
     parents = orders.select("order_id", "order_date", "customer_id", "store_id")
-    return balanced_join(items, parents, ["order_id"], "left", spread_by=["item_id"], hot=hot_orders)
+    return balanced_join(items, parents, ["order_id"], "left", spread_by=["item_id"])
 
 
 def items_with_cost(items: DataFrame, products: DataFrame, hot_products: DataFrame | None = None) -> DataFrame:
@@ -71,13 +72,9 @@ def line_measures(quantity: str, unit_price: str, unit_cost: str) -> dict[str, F
 
 
 def fact_sales(
-    items: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    hot_orders: DataFrame | None = None,
-    hot_products: DataFrame | None = None,
+    items: DataFrame, orders: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
 ) -> DataFrame:
-    lines = items_with_cost(items_with_orders(items, orders, hot_orders), products, hot_products)
+    lines = items_with_cost(items_with_orders(items, orders), products, hot_products)
     m = line_measures("quantity", "unit_price", "unit_cost")
     return lines.select(
         "item_id",

@@ -24,7 +24,7 @@ from ..functions import (
     with_parsed_date,
     with_surrogate_key,
 )
-from ..operators.lookup import balanced_join, hot_keys, hot_rows_setting
+from ..operators.lookup import balanced_join, hot_rows_setting
 from ..schemas import BRONZE_WIDTHS, GOLD_KEYS, GOLD_REQUIRED, SILVER_KEYS, SOURCE_ID
 from .silver import keyed, present_cells
 
@@ -145,19 +145,20 @@ def check_value_bounds(bronze: dict[str, DataFrame]) -> DataFrame:
 def silver_rejects(bronze: dict[str, DataFrame], hot_rows: int | None = None) -> DataFrame:
     """(table_name, id, reason, kept_id) for every landed row that silver leaves out.
 
-    The smallest load order per key is a map-side combined aggregate; rows
-    are matched back to it with hot keys salted, since a key repeated
-    millions of times must not land in one task.
+    One map-side combined aggregate gives the smallest load order and the
+    number of rows per key.  Rows are matched back only to keys that repeat,
+    with hot keys salted, since a key repeated millions of times must not land
+    in one task.
     """
     parts = []
     for table, source in SOURCE_ID.items():
         rows = with_surrogate_key(bronze[table].select("id", F.col(f"`{source}`").alias("_src")), "_src", "_key")
         rows = rows.select("id", "_key")
         threshold = hot_rows or hot_rows_setting(rows.sparkSession)
-        # A key can only be hot in a table of at least `threshold` rows.
-        hot = hot_keys(rows.select("_key"), threshold) if bronze[table].count() >= threshold else None
-        kept = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("id").alias("kept_id"))
-        matched = balanced_join(rows, kept, ["_key"], "left", spread_by=["id"], hot=hot)
+        keys = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
+        repeated = keys.where(F.col("_n") > 1)
+        hot = repeated.where(F.col("_n") >= threshold).select("_key")
+        matched = balanced_join(rows, repeated.drop("_n"), ["_key"], "left", spread_by=["id"], hot=hot)
         parts.append(
             matched.where(F.col("_key").isNull() | (F.col("id") != F.col("kept_id"))).select(
                 F.lit(table).alias("table_name"),

@@ -9,12 +9,12 @@ decimal sums; NULL revenue is skipped and an all-NULL group gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.baskets import attribute_pair_counts, title_pair_counts
 from ..operators.lookup import balanced_join
-from ..operators.ranking import global_positions, global_top_k, top_n_per_group, value_tiers
+from ..operators.ranking import global_positions, global_top_k, top_n_per_group, value_tiers, with_tier
 
 TOTAL = "decimal(25,2)"
 
@@ -96,11 +96,17 @@ def top_spenders(fact: DataFrame, k: int = 15) -> DataFrame:
 def customer_segments(fact: DataFrame, dim_customer: DataFrame, k: int = 15) -> DataFrame:
     """The `k` highest-spending customers with their tier among all spending groups.
 
-    Tiers are cut over all groups first, the NULL-customer group included;
-    only then are customers joined, so that group takes a tier slot and
-    drops out.
+    Tiers are cut over all groups, the NULL-customer group included, which
+    takes a tier slot and drops out.  A tier depends only on a group's
+    position and the number of groups, so the first `k` + 1 groups suffice:
+    every customer of the fact is in `dim_customer`, as the foreign key check
+    makes sure.
     """
-    tiers = customer_value_tiers(fact).where(F.col("customer_id").isNotNull())
+    spending = spend_by_customer(fact)
+    groups = spending.select(F.count(F.lit(1))).scalar()
+    first = global_top_k(spending, spend_order(), k + 1)
+    positioned = first.withColumn("_pos", F.row_number().over(Window.orderBy(*spend_order())))
+    tiers = with_tier(positioned, "_pos", groups).where(F.col("customer_id").isNotNull())
     names = dim_customer.select("customer_id", F.col("name").alias("customer_full_name"))
     joined = tiers.join(names, "customer_id")
     top = global_top_k(joined, spend_order(), k)

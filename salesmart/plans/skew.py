@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import match_key, with_surrogate_key
+from ..functions import match_key
 from ..operators.lookup import hot_keys
 
 
@@ -55,16 +55,6 @@ class HotKeys:
         texts = self.wh.bronze["order_items"].select(match_key("product").alias("match_key"))
         return hot_keys(texts, self.hot_rows)
 
-    @cached_property
-    def order_ids(self) -> DataFrame:
-        """Order keys carried by many lines."""
-        if not self._large("order_items"):
-            return None
-        if self.wh.stored_silver:
-            return hot_keys(self.wh.order_items.select("order_id"), self.hot_rows)
-        orders = with_surrogate_key(self.wh.bronze["order_items"].select("order"), "order", "order_id")
-        return hot_keys(orders.select("order_id"), self.hot_rows)
-
     @cached_property
     def product_ids(self) -> DataFrame:
         """Keys of products on many lines."""

@@ -95,9 +95,7 @@ class Warehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(
-            self.order_items, self.orders, self.products, self.hot.order_ids, self.hot.product_ids
-        )
+        return gold.fact_sales(self.order_items, self.orders, self.products, self.hot.product_ids)
 
     def gold(self) -> dict[str, DataFrame]:
         return {
