@@ -6,8 +6,9 @@ the shards' best lists merge into the exact result.
 
 In a shard, frequent terms have their largest contribution stored for every
 block of documents.  Together with the rare terms, which are summed exactly,
-this bounds the score of each block.  Blocks are scored from the highest bound
-down, until no bound reaches the score of the k-th best document so far.
+this bounds the score of each block.  The blocks with a query's highest bounds
+are scored first; of the others, only those whose bound reaches the score of
+the k-th best document so far.  Many queries visit a block together.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from salesmart.llm.simhash import LOWER
 from salesmart.workspace import materialize
 
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 10_000
-BLOCK, BLOCKS_AT_ONCE = 64, 16
+SHARD_DOCUMENTS = 16_000
+BLOCK, FIRST_BLOCKS = 64, 4
+QUERIES_AT_ONCE = 128
 FREQUENT = 1 / 16
 DECIMALS = 6
-SLACK = 1e-3  # above the rounding of 32-bit sums
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -41,20 +42,20 @@ class Shard:
 
     def __init__(self, ids: list[int | None], found: list[tuple[np.ndarray, np.ndarray]], mean_length: float):
         """`found` has the distinct terms of each document and how often each occurs."""
-        lengths = np.array([c.sum() for _, c in found], float)
+        sizes, lengths = [len(t) for t, _ in found], np.array([c.sum() for _, c in found], np.float32)
         self._terms, term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+        term = term.astype(np.int32)  # these arrays have an entry for each posting, so they are kept narrow
         # Alike documents share blocks, which keeps the bounds low: first by the most frequent word, then by length.
         commonest = np.array([t[c.argmax()] if len(t) else 0 for t, c in found])
-        place = np.empty(len(found), np.int64)
+        place = np.empty(len(found), np.int32)
         place[np.lexsort((lengths, commonest))] = np.arange(len(found))
-        document = np.repeat(place, [len(t) for t, _ in found])
-        count = np.concatenate([c for _, c in found])
-        norm = K1 * (1 - B + B * np.repeat(lengths, [len(t) for t, _ in found]) / mean_length)
-        gain = (count * (K1 + 1) / (count + norm)).astype(np.float32)
+        document = np.repeat(place, sizes)
+        gain = np.concatenate([c for _, c in found]).astype(np.float32)
+        gain *= (K1 + 1) / (gain + np.repeat((K1 * (1 - B + B * lengths / mean_length)).astype(np.float32), sizes))
         self.size = -(-len(found) // BLOCK) * BLOCK
         self.ids = np.full(self.size, None, object)
         self.ids[place] = ids
-        self.real = np.arange(self.size) < len(found)
+        self.documents = len(found)
         held = np.bincount(term, minlength=len(self._terms))
         frequent = np.flatnonzero(held > FREQUENT * len(found))
         self._column = np.full(len(self._terms), -1)
@@ -64,38 +65,48 @@ class Shard:
         self._dense[document[dense], self._column[term[dense]]] = gain[dense]
         self._bounds = self._dense.reshape(-1, BLOCK, len(frequent)).max(axis=1)
         order = np.argsort(term[~dense], kind="stable")
-        self._documents, self._gains = document[~dense][order].astype(np.int32), gain[~dense][order]
+        self._documents, self._gains = document[~dense][order], gain[~dense][order]
         self._starts = np.append(0, np.cumsum(np.where(self._column < 0, held, 0)))
 
-    def best(self, query: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of all documents that may be among the best k."""
-        at = np.minimum(np.searchsorted(self._terms, query), max(0, len(self._terms) - 1))
-        known = self._terms[at] == query if len(self._terms) else np.zeros(len(query), bool)
-        at, weight = at[known], weight[known]
-        column = self._column[at]
-        weights = np.zeros(self._dense.shape[1], np.float32)
-        weights[column[column >= 0]] = weight[column >= 0]
-        rare = np.zeros(self.size)
-        runs = [(self._starts[t], self._starts[t + 1], w) for t, w in zip(at[column < 0], weight[column < 0], strict=True)]
-        if runs:
-            spots = np.concatenate([self._documents[a:b] for a, b, _ in runs])
-            rare = np.bincount(spots, np.concatenate([self._gains[a:b] * w for a, b, w in runs]), self.size)
-        bound = self._bounds @ weights + rare.reshape(-1, BLOCK).max(axis=1) + SLACK
-        order = np.argsort(-bound)
-        scores, least = np.full((len(bound), BLOCK), -np.inf), 0.0
-        for i in range(0, len(order), BLOCKS_AT_ONCE):
-            blocks = order[i : i + BLOCKS_AT_ONCE]
-            blocks = blocks[bound[blocks] >= least]
-            if not len(blocks):
-                break
-            scores[blocks] = self._dense.reshape(len(bound), BLOCK, -1)[blocks] @ weights + rare.reshape(-1, BLOCK)[blocks]
-            if (scores > -np.inf).sum() >= k:
-                least = np.partition(scores.ravel(), -k)[-k]
-        scores = np.where(self.real, scores.ravel(), -np.inf)
-        places = np.flatnonzero((scores >= least - SLACK) & (scores > SLACK))
-        used = np.flatnonzero(weights)
-        exact = (self._dense[np.ix_(places, used)].astype(float) * weights[used]).sum(axis=1) + rare[places]
-        return places, exact.round(DECIMALS)
+    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, its terms and their weights, the places and scores of all documents that may be among the best k."""
+        weights, rare = np.zeros((len(queries), self._dense.shape[1]), np.float32), np.zeros((len(queries), self.size))
+        for i, (term, weight) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self._terms, term), max(0, len(self._terms) - 1))
+            known = self._terms[at] == term if len(self._terms) else np.zeros(len(term), bool)
+            at, weight = at[known], weight[known]
+            column = self._column[at]
+            weights[i, column[column >= 0]] = weight[column >= 0]
+            at, weight = at[column < 0], weight[column < 0]
+            held = self._starts[at + 1] - self._starts[at]
+            listed = np.arange(held.sum()) + np.repeat(self._starts[at] - np.cumsum(held) + held, held)
+            rare[i] = np.bincount(self._documents[listed], self._gains[listed] * np.repeat(weight.astype(float), held), self.size)
+        slack = weights.sum(axis=1, dtype=float) * (K1 + 1) * max(1, weights.shape[1]) * np.finfo(np.float32).eps  # rounding of 32-bit sums
+        blocks = (len(queries), -1, BLOCK)
+        bounds = weights @ self._bounds.T + rare.reshape(blocks).max(axis=2) + slack[:, None]
+        scores, least = np.full(rare.shape, -np.inf), np.zeros((len(queries), 1))
+        first = np.argpartition(-bounds, min(FIRST_BLOCKS, bounds.shape[1]) - 1, axis=1)[:, :FIRST_BLOCKS]
+        wanted = np.zeros(bounds.shape, bool)
+        np.put_along_axis(wanted, first, True, axis=1)
+        self._score(wanted, weights, rare, scores)
+        reached = np.take_along_axis(scores.reshape(blocks), first[:, :, None], axis=1).reshape(len(queries), -1)
+        if k <= reached.shape[1]:
+            least = np.maximum(0, np.partition(reached, -k, axis=1)[:, -k, None])
+        self._score(~wanted & (bounds >= least - slack[:, None]), weights, rare, scores)
+        found = []
+        for i in range(len(queries)):
+            places, used = np.flatnonzero(scores[i] >= least[i] - 2 * slack[i]), np.flatnonzero(weights[i])
+            if len(places) > k:
+                places = places[scores[i, places] >= np.partition(scores[i, places], -k)[-k] - 2 * slack[i]]
+            exact = (self._dense[np.ix_(places, used)].astype(float) * weights[i, used]).sum(axis=1) + rare[i, places]
+            found.append((places[exact > 0], exact[exact > 0].round(DECIMALS)))
+        return found
+
+    def _score(self, wanted: np.ndarray, weights: np.ndarray, rare: np.ndarray, scores: np.ndarray) -> None:
+        """Fills in the scores of the blocks that each query wants."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            asking, places = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, min((block + 1) * BLOCK, self.documents))
+            scores[asking, places] = weights[asking] @ self._dense[places].T + rare[asking, places]
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -146,12 +157,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             new = batch["turn"] == 0
             ids += batch["id"][new].astype("Int64").astype(object).where(batch["id"][new].notna(), None).tolist()
             held += [(term, n.astype(np.int32)) for term, n in (np.unique(terms(t), return_counts=True) for t in batch["text"][new])]
-            rows = []
-            for query, term, weight in batch.loc[~new, ["id", "term", "weight"]].itertuples(index=False):
-                if held:
-                    index, held = Shard(ids, held, words / n), []
-                if index:
-                    places, scores = index.best(np.asarray(term), np.asarray(weight), k)
+            rows, asked = [], batch[~new]
+            if held and len(asked):
+                index, held = Shard(ids, held, words / n), []
+            for start in range(0, len(asked) if index else 0, QUERIES_AT_ONCE):
+                some = asked.iloc[start : start + QUERIES_AT_ONCE]
+                best = index.best(list(zip(some["term"], some["weight"], strict=True)), k)
+                for query, (places, scores) in zip(some["id"], best, strict=True):
                     rows += sorted(((int(query), index.ids[p], s) for p, s in zip(places, scores, strict=True)), key=lambda r: (-r[2], r[1] is None, r[1] or 0))[:k]
             yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"doc_id": "Int64"})
 

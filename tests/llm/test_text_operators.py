@@ -178,6 +178,22 @@ def test_search_finds_the_best_scores(docs, rows):
         assert found[found.query_id == query].sort_values("rank").score.tolist() == pytest.approx(expected, abs=1e-3)
 
 
+def test_search_prunes_no_block_that_holds_a_best_document():
+    random_ = np.random.default_rng(3)
+    texts = [np.unique((random_.pareto(0.6, random_.integers(1, 80)) * 3).astype(np.int64) % 5000, return_counts=True) for _ in range(1500)]
+    mean = np.mean([n.sum() for _, n in texts])
+    weights = {t: random_.random() * 5 for t in range(5000)}
+    queries = [(t, np.array([weights[x] for x in t.tolist()], np.float32)) for t, _ in texts[:40]] + [(np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    shard = search.Shard(list(range(1500)), texts, mean)
+    for (asked, weight), (places, scores) in zip(queries, shard.best(queries, 10), strict=True):
+        every = []
+        for t, n in texts:
+            _, i, j = np.intersect1d(asked, t, return_indices=True)
+            every.append(float((weight[i] * 2.2 * n[j] / (n[j] + 1.2 * (0.25 + 0.75 * n.sum() / mean))).sum()))
+        assert sorted(scores, reverse=True)[:10] == pytest.approx([s for s in sorted(every, reverse=True)[:10] if s > 0], abs=1e-3)
+        assert [every[shard.ids[p]] for p in places] == pytest.approx(scores.tolist(), abs=1e-3)
+
+
 def test_language_model_probabilities_sum_to_one():
     random_ = np.random.default_rng(0)
     key = np.unique(random_.integers(1, 40, 200).astype(np.uint64) << np.uint64(8) | random_.integers(0, 3, 200).astype(np.uint64))
