@@ -41,6 +41,8 @@ SYLLABLES = {
     "latin": "ba be bo da de do fa fe ga go ha ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split(),
     "cyrillic": "ба бе бо ва ве во га го да де до ка ко ла ле ло ма ме мо на не но ра ре ро са се со та те то".split(),
 }
+#: Attempts that keep the length of a value; later ones draw longer values, so that a form with few or no free ones is left.
+SAME_LENGTH = 4
 NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 ENTITY = re.compile(
     r"(?P<email>\b[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}\b)"
@@ -50,7 +52,7 @@ ENTITY = re.compile(
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
-    r"|(?:\b(?:[Pp]assword|PASSWORD|[Pp]asswd|PASSWD|pwd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi_?[Kk]ey|API_?KEY)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})"
+    r"|(?:\b(?:[Pp]assword|PASSWORD|[Pp]asswd|PASSWD|pwd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi_?[Kk]ey|API_?KEY)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>(?=[^\s\"',;]*[^\W_])[^\s\"',;]{6,})"
     r"|(?P<hex>\b(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}\b)"
     rf"|\b(?P<title>{'|'.join(t for titles in TITLES.values() for t in titles)})\b\.? (?P<name>(?=[^\W\d_a-zа-я]){NAME}(?: (?=[^\W\d_a-zа-я]){NAME})?)"
 )
@@ -101,11 +103,12 @@ class Draws:
         return drawn
 
 
-def _same_form(value: str, draws: Draws, keep: int = 0) -> str:
-    """Other digits for digits and other letters for letters, hexadecimal ones if all are; the first `keep` characters stay."""
+def _same_form(value: str, draws: Draws, keep: int = 0, more: int = 0) -> str:
+    """Other digits for digits and other letters for letters, hexadecimal ones if all are; the first `keep` characters stay, `more` digits follow."""
     letters = "abcdef" if re.fullmatch(r"[0-9a-fA-F]+", value) else "abcdefghijklmnopqrstuvwxyz"
     drawn = [str(draws.below(10)) if c.isdigit() else letters[draws.below(len(letters))] if c.isalpha() else c for c in value[keep:]]
-    return value[:keep] + "".join(d.upper() if c.isupper() else d for c, d in zip(value[keep:], drawn, strict=True))
+    same = value[:keep] + "".join(d.upper() if c.isupper() else d for c, d in zip(value[keep:], drawn, strict=True))
+    return same + "".join(str(draws.below(10)) for _ in range(more))
 
 
 def _check_digit(digits: str) -> str:
@@ -115,8 +118,8 @@ def _check_digit(digits: str) -> str:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The surrogate value that an attempt draws; later attempts at names draw longer ones, so there are always more."""
-    draws = Draws(key, kind, value, attempt)
+    """The surrogate value that an attempt draws; later attempts draw longer ones, so there are always more."""
+    draws, more = Draws(key, kind, value, attempt), max(0, attempt + 1 - SAME_LENGTH)
     role, _, letters = kind.partition(" ")
     if role in ("m", "f"):
         names = GIVEN[role + letters]
@@ -126,21 +129,23 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         name, _, domain = value.partition("@")
         host, _, top = domain.rpartition(".")
-        return f"{_same_form(name, draws)}@{_same_form(host, Draws(key, 'host', host))}.{top}"
+        return f"{_same_form(name, draws, more=more)}@{_same_form(host, Draws(key, 'host', host))}.{top}"
     if kind == "ip":
+        if more:  # an address cannot grow, but its parts can
+            return ".".join(str(1 + draws.below(254)) for _ in range(4))
         low = {1: 1, 2: 10, 3: 100}
         return ".".join(str(low[len(p)] + draws.below({1: 9, 2: 90, 3: 155}[len(p)])) for p in value.split("."))
     if kind == "card":
-        drawn = _same_form(value, draws, keep=1)
+        drawn = _same_form(value, draws, keep=1, more=more)
         return drawn[:-1] + _check_digit(drawn[:-1]) if value[-1] == _check_digit(value[:-1]) else drawn
-    return _same_form(value, draws, keep={"phone": 1, "key": 4, "iban": 2}.get(kind, 0))
+    return _same_form(value, draws, keep={"phone": 1, "key": 4, "iban": 2}.get(kind, 0), more=more)
 
 
 def written_like(mention: str, value: str, kind: str) -> str:
     """The surrogate in the separators and the case of the mention that it replaces."""
     if kind in ("phone", "card", "ssn", "iban"):
         characters = iter(value)
-        return "".join(next(characters) if c.isalnum() else c for c in mention)
+        return "".join([*(next(characters) if c.isalnum() else c for c in mention), *characters])
     if kind in ("email", "hex") or " " in kind:
         return value.upper() if len(mention) > 1 and mention.isupper() else value.title() if " " in kind else value
     return value

@@ -148,6 +148,16 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert found[1].n_chars == len(found[1].text)
 
 
+def test_surrogates_end_where_a_form_has_no_free_values(spark):
+    # Made-up secrets and addresses: masked ones, one that no other letters or digits can replace, and all of one form.
+    masked = ["password: ********", "token: ______"]
+    texts = [*masked, "password=½½½½½½", *(f"{c}@{h}.com" for h in "0123456789" for c in "0123456789")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    assert found[:2] == masked and len(set(found)) == len(texts)
+    assert not set(found[2:]) & set(texts)
+
+
 def test_every_piece_has_a_place_of_its_own(docs, rows, empty):
     placed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 256).toPandas()
     assert placed.groupby("doc_id").length.sum().to_dict() == {i: len(byte_tokens(tokenizer_file("byte_bpe_50k.json")).encode(t)) + 1 for i, t, _ in rows}
