@@ -43,19 +43,26 @@ SYLLABLES = {
 }
 #: Attempts that keep the length of a value; later ones draw longer values, so that a form with few or no free ones is left.
 SAME_LENGTH = 4
-NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+#: Small words inside surnames; they stay.
+PARTICLES = "van von der den de di da del la le ten ter bin al".split()
+NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
+CAPITAL = r"(?=[^\W\d_a-zа-я])"
+IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 ENTITY = re.compile(
     r"(?P<email>\b[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}\b)"
-    r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
+    rf"|(?P<ip>(?<![\w.]){IP})"
+    r"|(?P<phone>(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+    rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?![ .-]{IP})[ .-]?\d{{2,4}}){{1,4}}(?!\w)"
+    r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w.-])(?:1-)?\d{3}-\d{3}-\d{4}(?![\w-]|\.\d)|(?<![\w.-])\d{3}\.\d{3}\.\d{4}(?![\w-]|\.\d))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?:\b(?:[Pp]assword|PASSWORD|[Pp]asswd|PASSWD|pwd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Aa]pi_?[Kk]ey|API_?KEY)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>(?=[^\s\"',;]*[^\W_])[^\s\"',;]{6,})"
     r"|(?P<hex>\b(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}\b)"
-    rf"|\b(?P<title>{'|'.join(t for titles in TITLES.values() for t in titles)})\b\.? (?P<name>(?=[^\W\d_a-zа-я]){NAME}(?: (?=[^\W\d_a-zа-я]){NAME})?)"
+    rf"|\b(?P<title>{'|'.join(t for titles in TITLES.values() for t in titles)})\b\.? (?P<name>(?:{CAPITAL}[^\W\d_]\. ?|{CAPITAL}{NAME} |(?:{'|'.join(PARTICLES)}) ){{0,4}}{CAPITAL}{NAME})"
 )
+WORD = re.compile(NAME)
 #: Parts of every form of address and every name of a secret; texts with neither these nor digits nor "@" have no entities.
 SIGNS = ("Mr", "Ms", "Miss", "Mister", "Madam", "Mademoiselle", "Mme", "Monsieur", "Sir", "Sr", "Herr", "Frau", "Señor", "господин", "госпожа")
 SECRET_SIGNS = ("assw", "pwd", "ecret", "oken", "pi_key", "pikey", "piKey", "pi_Key")
@@ -71,22 +78,71 @@ def script(word: str) -> str:
     return "cyrillic" if "\u0400" <= word[0] <= "\u04ff" else "latin"
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of each entity in order; the two names of a person are entities of their own.
+def entities(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, value) of each entity in order; the names of a person are entities of their own.
 
     Value is what all mentions share: addresses and names do not mind case, numbers do not mind separators.
     """
+    found, titled = [], []
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
-        if kind != "name":
-            found = match[kind]
-            value = found.lower() if kind in ("email", "hex") else re.sub(r"\D", "", found) if kind in ("phone", "card", "ssn") else found.replace(" ", "") if kind == "iban" else found
-            yield *match.span(kind), kind, value
+        if kind == "name":
+            titled.append((GENDER[match["title"].lower()], [w for w in WORD.finditer(text, *match.span("name")) if w[0] not in PARTICLES]))
             continue
-        start, (*given, surname) = match.start("name"), match["name"].split(" ")
-        for word, role in [(w, GENDER[match["title"].lower()]) for w in given] + [(surname, "surname")]:
-            yield start, start + len(word), f"{role} {script(word)}", word.lower()
-            start += len(word) + 1
+        value = match[kind]
+        value = value.lower() if kind in ("email", "hex") else re.sub(r"\D", "", value) if kind in ("phone", "card", "ssn") else value.replace(" ", "") if kind == "iban" else value
+        found.append((*match.span(kind), kind, value))
+    return sorted(found + _names(text, titled, found)) if titled else found
+
+
+def _names(text: str, titled: list[tuple[str, list[re.Match]]], others: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Names after a title and all other mentions of these people, outside of `others`.
+
+    A word that the text also has in lower case ("You" after "Miss") is a name
+    only after a title.  An initial stands for the given name that the text has
+    for it, if any.
+    """
+    words = list(WORD.finditer(text))
+    plain = {w[0] for w in words if w[0].islower()} | GENDER.keys()
+    people, family, given = list(titled), {}, {}
+    for gender, names in titled:
+        for known, word in [(given, w[0].lower()) for w in names[:-1]] + [(family, names[-1][0].lower())]:
+            if len(word) > 1 and word not in plain:
+                known.setdefault(word, gender)
+    taken = {w.start() for _, names in titled for w in names} | {w.start() for w in _inside(words, others)}
+    initials = {(names[-1][0].lower(), w[0].lower()) for _, names in titled for w in names[:-1] if len(w[0]) == 1}
+    for i, word in enumerate(words):
+        name, first = word[0].lower(), i
+        if word.start() in taken or word[0][0].islower() or name not in family:
+            continue
+        while first and i - first < 3 and _leads(text, words[first - 1], words[first], plain) and words[first - 1].start() not in taken:
+            first -= 1
+        people.append((family[name], words[first : i + 1]))
+        given |= {w: family[name] for w in (w[0].lower() for w in words[first:i]) if (name, w[0]) in initials and len(w) > 1 and w not in given}
+    full = {(names[-1][0].lower(), w[0][0].lower()): (given.get(w[0].lower(), gender), w[0].lower()) for gender, names in people for w in names[:-1] if len(w[0]) > 1}
+    roles = {w.start(): (w, given[w[0].lower()], w[0].lower()) for w in words if w[0].lower() in given and not w[0][0].islower() and w.start() not in taken}
+    for gender, names in people:
+        for w in names[:-1]:
+            name = w[0].lower()
+            roles[w.start()] = (w, *(full.get((names[-1][0].lower(), name), (gender, name)) if len(name) == 1 else (given.get(name, gender), name)))
+        roles[names[-1].start()] = (names[-1], "surname", names[-1][0].lower())
+    return [(*w.span(), f"{role} {script(value)}", value) for w, role, value in roles.values()]
+
+
+def _inside(words: list[re.Match], spans: list[tuple[int, int, str, str]]) -> Iterator[re.Match]:
+    """The words that lie in one of the spans; both are in order."""
+    at = 0
+    for word in words:
+        while at < len(spans) and spans[at][1] <= word.start():
+            at += 1
+        if at < len(spans) and spans[at][0] < word.end():
+            yield word
+
+
+def _leads(text: str, word: re.Match, following: re.Match, plain: set[str]) -> bool:
+    """Whether a word before a name belongs to it: a capitalised one that the text has in no other use, or an initial."""
+    between = text[word.end() : following.start()]
+    return not word[0][0].islower() and (between == " " and word[0].lower() not in plain or len(word[0]) == 1 and between in (".", ". "))
 
 
 class Draws:
@@ -146,6 +202,8 @@ def written_like(mention: str, value: str, kind: str) -> str:
     if kind in ("phone", "card", "ssn", "iban"):
         characters = iter(value)
         return "".join([*(next(characters) if c.isalnum() else c for c in mention), *characters])
+    if " " in kind and len(mention) == 1:
+        return value[0].upper()
     if kind in ("email", "hex") or " " in kind:
         return value.upper() if len(mention) > 1 and mention.isupper() else value.title() if " " in kind else value
     return value

@@ -148,6 +148,22 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert found[1].n_chars == len(found[1].text)
 
 
+def test_entities_are_found_whole():
+    # Made-up personal data.
+    found = lambda text: [(text[start:end], kind.split()[0], value) for start, end, kind, value in surrogates.entities(text)]
+    assert found("+1 (826) 555-4081 190.137.223.204") == [("+1 (826) 555-4081", "phone", "18265554081"), ("190.137.223.204", "ip", "190.137.223.204")]
+    assert [f[0] for f in found("+49 30 1234 5678 10.20.30.40 or 415-555-0132, 415.555.0132.")] == ["+49 30 1234 5678", "10.20.30.40", "415-555-0132", "415.555.0132"]
+    john, smith = ("m", "john"), ("surname", "smith")
+    text = "John Smith came. Mr. J. Smith's dog and the cat saw Smith. The Smith house is John's; write to Smith@mail.example.com"
+    assert [f[1:] for f in found(text)] == [john, smith, john, smith, smith, smith, john, ("email", "smith@mail.example.com")]
+    assert [f[0] for f in found("Frau Anna Maria von der Berg")] == ["Anna", "Maria", "Berg"]
+    assert [f[0] for f in found("I Miss You. You know you do")] == ["You"]
+    drawn = {e[2:]: surrogates.surrogate(*e[2:], b"key") for e in surrogates.entities(text)}
+    changed = surrogates.replace(text, drawn)
+    first = changed.split()[0]
+    assert f"Mr. {first[0]}. " in changed and "Smith" not in changed and "John" not in changed and f"{first}'s;" in changed
+
+
 def test_surrogates_end_where_a_form_has_no_free_values(spark):
     # Made-up secrets and addresses: masked ones, one that no other letters or digits can replace, and all of one form.
     masked = ["password: ********", "token: ______"]
