@@ -45,11 +45,14 @@ def gram_hashes(codes: np.ndarray, k: int) -> np.ndarray:
 
 
 def winnow(text: str, k: int = GRAM, window: int = WINDOW) -> np.ndarray:
-    """Kept hashes in order of position, as hash << 32 | position; a short text keeps one, an empty text none."""
+    """Kept hashes in order of position, as hash << 32 | position; an empty text has none.
+
+    A window is at most an eighth of the text's hashes, so short texts keep several too.
+    """
     if not text:
         return np.zeros(0, np.uint64)
     hashes = gram_hashes(code_points(text), k) >> np.uint64(32)
-    window = min(window, len(hashes))
+    window = min(window, max(1, len(hashes) // 8))  # a smaller window keeps the same hashes and more
     least = (hashes << np.uint64(32)) | (LOW - np.arange(len(hashes), dtype=np.uint64))
     size = 1
     while 2 * size <= window:

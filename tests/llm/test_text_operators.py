@@ -63,6 +63,14 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
     assert (kept >> np.uint64(32)).tolist() == hashes[expected].tolist()
 
 
+def test_short_texts_keep_several_hashes():
+    text = "A short note on the care of old apple trees."
+    after = "Rain is due in the north by late tomorrow."
+    assert 0 < winnowing.likeness(winnowing.winnow(text), winnowing.winnow(winnowing.edited(text, after))) < 1
+    long = "".join(f"{i} of {i * i}; " for i in range(99))
+    assert set(winnowing.winnow(long, window=48).tolist()) <= set(winnowing.winnow(long, window=9).tolist())
+
+
 def test_edits_use_the_next_document(docs, rows, empty):
     found = {r.doc_id: r for r in winnowing.compare_with_edits(docs).collect()}
     order = sorted(rows, key=lambda r: -r[0])
