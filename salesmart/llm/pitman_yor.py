@@ -9,7 +9,8 @@ the predictive probabilities of several sweeps are averaged.
 A word's customers in all contexts lie in one part of the hash range, and only
 totals for each context pass between the parts.  Sweeps draw from seeded
 generators, so a part repeats earlier sweeps from their totals instead of
-storing its seating.
+storing its seating.  Frequent words are scored where their documents are, from
+a table of their probabilities, so no part gets all entries of such a word.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from salesmart.llm.search import terms
 from salesmart.workspace import materialize
 
 COMMON = 1 / 200  # share of the training words that makes a word a context
+FREQUENT = 1 / 2000  # share of the training words from which a word is scored where its documents are
 WARM_UP, SAMPLES = 2, 3
 STRENGTH = 1.0
 EXACT_SEATS = 64
@@ -170,6 +172,16 @@ class Restaurants:
         below = self.parent_probability(totals, customers, tables)
         return (own + (STRENGTH + self.corpus.discount * totals.tables[context]) * below) / (STRENGTH + totals.customers[context])
 
+    def mean_probability(self, key: np.ndarray, history: list[Totals]) -> np.ndarray:
+        """The mean of `probability` over the sweeps after the warm-up; sweeps new restaurants through all of `history`."""
+        mean = np.zeros(len(key))
+        for turn, totals in enumerate(history):
+            if turn > WARM_UP:
+                mean += self.probability(key, totals) / SAMPLES
+            if turn < len(history) - 1:
+                self.sweep(totals)
+        return mean
+
 
 def sample(counted: DataFrame, corpus: Corpus) -> list[Totals]:
     """Totals before the first sweep and after each one."""
@@ -183,7 +195,8 @@ def sample(counted: DataFrame, corpus: Corpus) -> list[Totals]:
                     for before in history:
                         rooms.sweep(before)
                     tables, customers = (np.bincount(rooms.context, x, CONTEXTS).astype(np.int64) for x in (rooms.tables, rooms.n))
-                    yield pd.DataFrame({"context": np.arange(CONTEXTS + 1), "customers": [*customers, 0], "tables": [*tables, rooms.parent_tables.sum()]})
+                    held = np.flatnonzero(customers)
+                    yield pd.DataFrame({"context": [*held, CONTEXTS], "customers": [*customers[held], 0], "tables": [*tables[held], rooms.parent_tables.sum()]})
 
         found = counted.select("part", "records").mapInPandas(totals, "context int, customers long, tables long").groupBy("context").agg(F.sum("customers"), F.sum("tables")).collect()
         customers, tables = np.zeros((2, CONTEXTS + 1), np.int64)
@@ -193,6 +206,61 @@ def sample(counted: DataFrame, corpus: Corpus) -> list[Totals]:
     return history
 
 
+class Frequent(NamedTuple):
+    """Sorted hashes of the frequent words, how often each was seen, and its probability in every context."""
+
+    word: np.ndarray
+    seen: np.ndarray
+    probability: np.ndarray
+
+    def place(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are of frequent words, and the places of these words."""
+        word = key & ~CONTEXT_BITS
+        at = np.searchsorted(self.word, word)
+        found = np.append(self.word, 0)[at] == word
+        return found, at[found]
+
+
+def frequent_words(counted: DataFrame, corpus: Corpus, history: list[Totals]) -> Frequent:
+    """What scores the words with a share of FREQUENT of the training text; there are at most 1 / FREQUENT of them."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part, block in zip(batch["part"], batch["records"], strict=True):
+                rooms = Restaurants(unpacked([block], COUNT), part, corpus)
+                seen = np.add.reduceat(rooms.n, rooms.starts)
+                often = seen >= FREQUENT * corpus.tokens
+                if often.any():
+                    word = (rooms.key & ~CONTEXT_BITS)[rooms.starts][often]
+                    probability = rooms.mean_probability((word[:, None] | np.arange(CONTEXTS, dtype=np.uint64)).ravel(), history)
+                    yield pd.DataFrame({"word": word.view(np.int64), "seen": seen[often], "probability": [p.tobytes() for p in probability.reshape(-1, CONTEXTS)]})
+
+    found = counted.select("part", "records").mapInPandas(find, "word long, seen long, probability binary").collect()
+    word = np.array([r["word"] for r in found], np.int64).view(np.uint64)
+    order = np.argsort(word)
+    probability = np.frombuffer(b"".join(r["probability"] for r in found), np.float64).reshape(-1, CONTEXTS)
+    return Frequent(word[order], np.array([r["seen"] for r in found], np.int64)[order], probability[order])
+
+
+def entries_of(batch: pd.DataFrame, common: np.ndarray) -> np.ndarray:
+    """ENTRY records of all words of some documents."""
+    found = [np.unique(keys(t, common), return_counts=True) for t in batch["text"]]
+    rows = np.empty(sum(len(k) for k, _ in found), ENTRY)
+    if found:
+        rows["key"], rows["n"] = (np.concatenate(x) for x in zip(*found, strict=True))
+        rows["document"] = np.repeat(batch["document"].to_numpy().view(np.uint64), [len(k) for k, _ in found])
+    return rows
+
+
+def document_scores(rows: np.ndarray, seen: np.ndarray, probability: np.ndarray, corpus: Corpus) -> np.ndarray:
+    """SCORE records of the documents that ENTRY records belong to."""
+    scored = np.empty(len(rows), SCORE)
+    scored["document"], scored["tokens"], scored["known"] = rows["document"], rows["n"], rows["n"] * (seen > 0)
+    scored["base"] = rows["n"] * np.log10((seen + 1) / (corpus.tokens + corpus.words + 1))
+    scored["score"] = rows["n"] * np.log10(probability)
+    return added(scored)
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Scores all `docs` with a model of all `training` documents.
 
@@ -208,15 +276,16 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     share = lambda ones, twos: min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
     corpus = Corpus(sums["tokens"], sums["words"], share(sums["ones"], sums["twos"]), share(sums["parent_ones"], sums["parent_twos"]))
     history = sample(counted, corpus)
+    frequent = frequent_words(counted, corpus, history)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(keys(t, common), return_counts=True) for t in batch["text"]]
-            rows = np.empty(sum(len(k) for k, _ in found), ENTRY)
-            if found:
-                rows["key"], rows["n"] = (np.concatenate(x) for x in zip(*found, strict=True))
-                rows["document"] = np.repeat(batch["document"].to_numpy().view(np.uint64), [len(k) for k, _ in found])
-            yield packed(rows, part_of(rows["key"], parts)).assign(counts=None)
+            rows = entries_of(batch, common)
+            often, at = frequent.place(rows["key"])
+            scored = document_scores(rows[often], frequent.seen[at], frequent.probability[at, (rows["key"][often] & CONTEXT_BITS).astype(np.int64)], corpus)
+            rows = rows[~often]
+            yield packed(rows, part_of(rows["key"], parts)).assign(counts=None, scored=None)
+            yield packed(scored, part_of(scored["document"], parts)).rename(columns={"records": "scored"}).assign(records=None, counts=None)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, blocks, counts = 0, [], []
@@ -224,24 +293,16 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             part = batch["part"].iloc[0]
             blocks += batch["records"].dropna().tolist()
             counts += batch["counts"].dropna().tolist()
+            yield batch.loc[batch["scored"].notna(), ["part", "scored"]].rename(columns={"scored": "records"})
         rows = unpacked(blocks, ENTRY)
         rooms = Restaurants(unpacked(counts, COUNT), part, corpus)
-        probability = np.zeros(len(rows))
-        for turn, totals in enumerate(history):
-            if turn > WARM_UP:
-                probability += rooms.probability(rows["key"], totals) / SAMPLES
-            if turn < len(history) - 1:
-                rooms.sweep(totals)
+        probability = rooms.mean_probability(rows["key"], history)
         seen = np.zeros(len(rows), np.int64)
         if len(rooms.key):
             word, known = rows["key"] & ~CONTEXT_BITS, (rooms.key & ~CONTEXT_BITS)[rooms.starts]
             at = np.minimum(np.searchsorted(known, word), len(known) - 1)
             seen = np.where(known[at] == word, np.add.reduceat(rooms.n, rooms.starts)[at], 0)
-        scored = np.empty(len(rows), SCORE)
-        scored["document"], scored["tokens"], scored["known"] = rows["document"], rows["n"], rows["n"] * (seen > 0)
-        scored["base"] = rows["n"] * np.log10((seen + 1) / (corpus.tokens + corpus.words + 1))
-        scored["score"] = rows["n"] * np.log10(probability)
-        scored = added(scored)
+        scored = document_scores(rows, seen, probability, corpus)
         yield packed(scored, part_of(scored["document"], parts))
 
     def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,8 +310,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         yield pd.DataFrame({name: rows[name].view(np.int64) if name == "document" else rows[name] for name in SCORE.names})
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), "text")
-    entries = keyed.select("document", "text").mapInPandas(send, "part int, records binary, counts binary")
-    known = counted.select("part", F.lit(None).cast("binary").alias("records"), F.col("records").alias("counts"))
+    entries = keyed.select("document", "text").mapInPandas(send, "part int, records binary, counts binary, scored binary")
+    known = counted.select("part", F.lit(None).cast("binary").alias("records"), F.col("records").alias("counts"), F.lit(None).cast("binary").alias("scored"))
     scores = entries.union(known).repartitionById(parts, "part").mapInPandas(score, "part int, records binary")
     scores = scores.repartitionById(parts, "part").mapInPandas(total, "document long, tokens long, known long, base double, score double")
     rows = keyed.select("doc_id", "document")

@@ -244,6 +244,16 @@ def test_language_model_probabilities_sum_to_one():
         assert (rooms.tables <= rooms.n).all()
 
 
+def test_frequent_words_score_the_same_from_their_table(docs, monkeypatch):
+    score = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in pitman_yor.score_documents(docs, docs.where("doc_id % 3 > 0")).collect()}
+    found = score()
+    monkeypatch.setattr(pitman_yor, "FREQUENT", 2)  # no word is that frequent
+    expected = score()
+    assert found.keys() == expected.keys()
+    for doc_id, values in expected.items():
+        assert found[doc_id] == pytest.approx(values)
+
+
 def test_quality_network_learns_and_covers_the_whole_text():
     # Made-up clean and junk texts.
     clean, junk = ["the cat sat on a mat and slept well " * 20] * 30, ["%%% ### &&& $$$ " * 50] * 30
