@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators import baskets
-from .plans import analytics, approx, columns, gold, quality, refresh, reports, silver
+from .plans import analytics, approx, columns, forecast, gold, history, patterns, quality, refresh, reports, silver
 from .plans.warehouse import Warehouse
 from .schemas import SILVER_SCHEMAS
 from .sources.store import LayerStore
-from .workspace import warehouse_dir
+from .workspace import materialize, warehouse_dir
 
 
 def _wh(spark: SparkSession, landed_dir: str) -> Warehouse:
@@ -306,8 +306,10 @@ def check_unique_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
-    w = _wh(spark, landed_dir)
-    return quality.check_foreign_keys(w.silver(), w.gold())
+    """Silver and gold are written once and then checked, as eight relationships read them."""
+    silver_tables = {name: materialize(df) for name, df in _wh(spark, landed_dir).silver().items()}
+    gold_tables = Warehouse(silver=silver_tables).gold()
+    return quality.check_foreign_keys(silver_tables, gold_tables | {"fact_sales": materialize(gold_tables["fact_sales"])})
 
 
 def check_not_null(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -414,3 +416,47 @@ def customer_lifetime_value(spark: SparkSession, landed_dir: str) -> DataFrame:
 def category_affinity(spark: SparkSession, landed_dir: str) -> DataFrame:
     w = _wh(spark, landed_dir)
     return reports.category_affinity(w.fact_sales, w.dim_product)
+
+
+# History and patterns ------------------------------------------------------------
+
+def customer_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    return history.customer_history(_wh(spark, landed_dir).bronze["customers"])
+
+
+def sales_by_customer_version(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return history.sales_by_customer_version(history.customer_history(w.bronze["customers"]), w.fact_sales, w.bronze["orders"])
+
+
+def late_corrections(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return history.late_corrections(w.bronze["orders"], w.bronze["order_items"])
+
+
+def association_rules(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return patterns.association_rules(w.fact_sales, w.dim_product)
+
+
+def next_purchases(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return patterns.next_purchases(w.fact_sales, w.dim_product)
+
+
+def price_outliers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return quality.price_outliers(w.order_items, w.bronze["order_items"])
+
+
+# Forecasts -----------------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    return forecast.demand_forecast(materialize(w.fact_sales.select("date_key", "store_id", "quantity")), w.dim_date, w.dim_store)
+
+
+def customer_order_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
+    w = _wh(spark, landed_dir)
+    fact = materialize(w.fact_sales.select("customer_id", "order_id", "date_key").distinct())
+    return forecast.customer_order_forecast(fact, w.dim_date)

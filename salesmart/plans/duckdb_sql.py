@@ -547,6 +547,65 @@ UNION ALL SELECT 'retention_rate', 1""")
 
 LAYER_SCAN_SQL = _q("SELECT * FROM silver_orders")
 
+CUSTOMER_HISTORY_CTE = f"""
+, typed_customers AS (
+  SELECT id, loaded_at, {surrogate("customer_id")} AS customer_id, {na("name")} AS name, {na("city")} AS city,
+         {parse_date("registration_date")} AS registration_date, {title(strip(na("type")))} AS customer_type
+  FROM stg_customers WHERE {na("customer_id")} IS NOT NULL),
+flagged_customers AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR city IS DISTINCT FROM lag(city) OVER w
+         OR registration_date IS DISTINCT FROM lag(registration_date) OVER w
+         OR customer_type IS DISTINCT FROM lag(customer_type) OVER w AS changed
+  FROM typed_customers WINDOW w AS (PARTITION BY customer_id ORDER BY id)),
+customer_history AS (
+  SELECT customer_id, row_number() OVER w AS version, name, city, registration_date, customer_type,
+         loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to, lead(id) OVER w IS NULL AS is_current
+  FROM flagged_customers WHERE changed WINDOW w AS (PARTITION BY customer_id ORDER BY id))
+"""
+
+CUSTOMER_HISTORY_SQL = _q(CUSTOMER_HISTORY_CTE + "SELECT * FROM customer_history")
+
+SALES_BY_CUSTOMER_VERSION_SQL = _q(CUSTOMER_HISTORY_CTE + f"""
+, arrivals AS (SELECT {surrogate('"order"')} AS order_id, arg_min(loaded_at, id) AS arrived FROM stg_orders GROUP BY 1),
+sales AS (
+  SELECT f.*, coalesce((SELECT max(version) FROM customer_history h
+                        WHERE h.customer_id = f.customer_id AND h.valid_from <= a.arrived), 1) AS version
+  FROM fact_sales f LEFT JOIN arrivals a USING (order_id) WHERE f.customer_id IS NOT NULL)
+SELECT s.customer_id, s.version, h.city, h.customer_type, count(DISTINCT s.order_id) AS orders, sum(s.quantity)::BIGINT AS units,
+       sum(s.revenue)::DECIMAL(25,2) AS revenue
+FROM sales s JOIN customer_history h USING (customer_id, version) GROUP BY ALL""")
+
+LATE_CORRECTIONS_SQL = f"""
+WITH rows_of_orders AS (
+  SELECT id, {surrogate('"order"')} AS order_id, lower({strip(na("status"))}) AS status
+  FROM stg_orders WHERE {na('"order"')} IS NOT NULL),
+ends_of_orders AS (
+  SELECT order_id, min(id) AS first_id, max(id) AS last_id FROM rows_of_orders GROUP BY order_id),
+pairs AS (
+  SELECT e.order_id, a.status AS reported_status, b.status AS latest_status
+  FROM ends_of_orders e JOIN rows_of_orders a ON a.id = first_id JOIN rows_of_orders b ON b.id = last_id),
+rows_of_items AS (
+  SELECT id, {surrogate("item")} AS item_id, {surrogate('"order"')} AS order_id,
+         ({parse_qty("qty")} * {parse_money("price")})::DECIMAL(25,2) AS revenue
+  FROM stg_order_items WHERE {na("item")} IS NOT NULL),
+ends_of_items AS (SELECT min(id) AS first_id, max(id) AS last_id FROM rows_of_items GROUP BY item_id),
+reported AS (SELECT order_id, sum(revenue) AS revenue FROM rows_of_items JOIN ends_of_items ON id = first_id GROUP BY 1),
+restated AS (SELECT order_id, sum(revenue) AS revenue FROM rows_of_items JOIN ends_of_items ON id = last_id GROUP BY 1)
+SELECT reported_status, latest_status, count(*) AS orders, sum(a.revenue)::DECIMAL(25,2) AS reported_revenue,
+       sum(b.revenue)::DECIMAL(25,2) AS restated_revenue
+FROM pairs p LEFT JOIN reported a USING (order_id) LEFT JOIN restated b USING (order_id)
+GROUP BY reported_status, latest_status"""
+
+PRICE_OUTLIERS_SQL = _q(f"""
+, priced AS (
+  SELECT i.*, k.price AS raw_price FROM silver_order_items i JOIN k_items k ON k.item_key = i.item_id
+  WHERE i.product_id IS NOT NULL AND i.unit_price > 0),
+usual AS (SELECT product_id, quantile_disc(unit_price, 0.5) AS usual_price FROM priced GROUP BY product_id)
+SELECT item_id, product_id, raw_price, quantity, unit_price, usual_price,
+       (quantity * (unit_price - usual_price))::DECIMAL(25,2) AS excess_revenue
+FROM priced JOIN usual USING (product_id)
+WHERE unit_price >= 50 * usual_price OR 50 * unit_price <= usual_price""")
+
 # Query name -> DuckDB statement, for the queries whose result SQL states exactly.
 DUCKDB_SQL: dict[str, str] = {
     "silver_customers": SILVER_CUSTOMERS_SQL,
@@ -618,4 +677,8 @@ DUCKDB_SQL: dict[str, str] = {
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_value_bounds": CHECK_VALUE_BOUNDS_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
+    "sales_by_customer_version": SALES_BY_CUSTOMER_VERSION_SQL,
+    "late_corrections": LATE_CORRECTIONS_SQL,
+    "price_outliers": PRICE_OUTLIERS_SQL,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,10 @@ from ..functions import (
     with_surrogate_key,
 )
 from ..operators.lookup import balanced_join, hot_rows_setting
+from ..operators.spelling import one_error_apart
 from ..schemas import BRONZE_WIDTHS, GOLD_KEYS, GOLD_REQUIRED, SILVER_KEYS, SOURCE_ID
-from .silver import keyed, present_cells
+from ..workspace import materialize
+from .silver import keyed, present_cells, with_key
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -142,6 +144,26 @@ def check_value_bounds(bronze: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def check_measures(gold: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, row_key) for every fact row whose revenue, cost or margin does not fit its column.
+
+    Such a measure is stored as NULL though both of its factors are there.
+    Only rows without cost are looked up in the product dimension.
+    """
+    fact = gold["fact_sales"]
+    priced = gold["dim_product"].where(F.col("cost").isNotNull()).select("product_id")
+    present = lambda *names: F.expr(" AND ".join(f"{n} IS NOT NULL" for n in names))
+    overflows = {
+        "revenue": fact.where(F.col("revenue").isNull() & present("quantity", "unit_price")),
+        "cost": fact.where(F.col("cost").isNull() & present("quantity", "product_id")).join(priced, "product_id", "left_semi"),
+        "margin": fact.where(F.col("margin").isNull() & present("revenue", "cost")),
+    }
+    return _union([
+        rows.select(F.lit("fact_sales").alias("table_name"), F.lit(column).alias("column_name"), F.col("item_id").alias("row_key"))
+        for column, rows in overflows.items()
+    ])
+
+
 def silver_rejects(bronze: dict[str, DataFrame], hot_rows: int | None = None) -> DataFrame:
     """(table_name, id, reason, kept_id) for every landed row that silver leaves out.
 
@@ -153,7 +175,7 @@ def silver_rejects(bronze: dict[str, DataFrame], hot_rows: int | None = None) ->
     parts = []
     for table, source in SOURCE_ID.items():
         rows = with_surrogate_key(bronze[table].select("id", F.col(f"`{source}`").alias("_src")), "_src", "_key")
-        rows = rows.select("id", "_key")
+        rows = materialize(rows.select("id", "_key"))  # read three times; deriving keys is the larger part of the work
         threshold = hot_rows or hot_rows_setting(rows.sparkSession)
         keys = rows.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
         repeated = keys.where(F.col("_n") > 1)
@@ -183,6 +205,47 @@ def unresolved_lookups(orders: DataFrame, items: DataFrame) -> DataFrame:
     return o.unionByName(i)
 
 
+def misspelt_lookups(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Known names one typing error away from each typed name that matches nothing, and how many orders or lines have it.
+
+    `customers` and `products` are silver tables, `orders` and `items` silver
+    rows with the typed text; a row counts once, however many records it matched.
+    """
+
+    def near(lookup: str, rows: DataFrame, row_key: str, text: str, records: DataFrame, name: str) -> DataFrame:
+        known = records.select(match_key(name).alias("known_key")).distinct()
+        typed = rows.select(row_key, match_key(text).alias("typed_key")).distinct().groupBy("typed_key").agg(F.count("*").alias("used_by"))
+        unknown = typed.join(known.withColumnRenamed("known_key", "typed_key"), "typed_key", "left_anti")
+        pairs = one_error_apart(unknown, known)
+        return pairs.join(unknown, "typed_key").select(F.lit(lookup).alias("lookup"), "typed_key", "known_key", "used_by")
+
+    return near("customer", orders, "order_id", "customer_name", customers, "name").unionByName(
+        near("product", items, "item_id", "product_title", products, "title")
+    )
+
+
+def price_outliers(items: DataFrame, stg_order_items: DataFrame, factor: int = 50) -> DataFrame:
+    """Silver lines priced at least `factor` times their product's usual price, or at most that part of it.
+
+    The usual price is the exact median of the product's line prices, the lower
+    one of two.  It is found from counts per price, so a product on very many
+    lines is only as large as its number of different prices.
+    """
+    priced = items.where(F.col("product_id").isNotNull() & (F.col("unit_price") > 0))
+    counts = priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("_n"))
+    rising = Window.partitionBy("product_id").orderBy("unit_price")
+    ranked = counts.withColumn("_upto", F.sum("_n").over(rising)).withColumn("_all", F.sum("_n").over(Window.partitionBy("product_id")))
+    usual = ranked.where(F.col("_upto") * 2 >= F.col("_all")).groupBy("product_id").agg(F.min("unit_price").alias("usual_price"))
+    far = (F.col("unit_price") >= factor * F.col("usual_price")) | (factor * F.col("unit_price") <= F.col("usual_price"))
+    found = priced.join(usual, "product_id").where(far)
+    raw = with_key(stg_order_items, "order_items", "item_id").join(found.select("item_id").distinct(), "item_id", "left_semi")
+    texts = raw.groupBy("item_id").agg(F.min("id").alias("id")).join(stg_order_items.select("id", F.col("price").alias("raw_price")), "id")
+    return found.join(texts, "item_id").select(
+        "item_id", "product_id", "raw_price", "quantity", "unit_price", "usual_price",
+        (F.col("quantity") * (F.col("unit_price") - F.col("usual_price"))).cast("decimal(25,2)").alias("excess_revenue"),
+    )
+
+
 def ambiguous_lookup_keys(
     customers: DataFrame, products: DataFrame, keyed_orders: DataFrame, keyed_items: DataFrame
 ) -> DataFrame:
@@ -238,6 +301,6 @@ def typing_failures(bronze: dict[str, DataFrame]) -> DataFrame:
 
 
 __all__ = [
-    "check_foreign_keys", "check_not_null", "check_unique_keys", "check_value_bounds",
-    "present_cells", "silver_rejects", "typing_failures", "unresolved_lookups", "ambiguous_lookup_keys",
+    "check_foreign_keys", "check_measures", "check_not_null", "check_unique_keys", "check_value_bounds",
+    "misspelt_lookups", "present_cells", "price_outliers", "silver_rejects", "typing_failures", "unresolved_lookups", "ambiguous_lookup_keys",
 ]

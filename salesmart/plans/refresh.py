@@ -111,7 +111,7 @@ def refresh_silver(bronze: dict[str, DataFrame], store: LayerStore) -> dict[str,
 
 
 def refresh_gold(silver: dict[str, DataFrame], store: LayerStore) -> dict[str, int]:
-    """Build, check (keys, references, NOT NULL) and store the four dimensions and the fact as one unit."""
+    """Build, check (keys, references, NOT NULL, value bounds) and store the four dimensions and the fact as one unit."""
     wh = Warehouse(silver=silver)
     tables = wh.gold()
 
@@ -119,6 +119,7 @@ def refresh_gold(silver: dict[str, DataFrame], store: LayerStore) -> dict[str, i
         yield "check_unique_keys", quality.check_unique_keys(None, staged)
         yield "check_foreign_keys", quality.check_foreign_keys(None, staged)
         yield "check_not_null", quality.check_not_null(None, staged)
+        yield "check_value_bounds", quality.check_measures(staged)
 
     return _store_layer(store, "gold", tables, GOLD_SCHEMAS, checks)
 

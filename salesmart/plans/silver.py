@@ -27,20 +27,23 @@ from ..operators.lookup import balanced_join
 from ..schemas import BRONZE_COLUMNS, SOURCE_ID
 
 
-def present_cells(bronze: DataFrame, table: str) -> DataFrame:
-    """The bronze table with empty cells and NA tokens as NULL."""
+LOAD = ("id",)  # load columns that the typed tables carry
+
+
+def present_cells(bronze: DataFrame, table: str, load: tuple[str, ...] = LOAD) -> DataFrame:
+    """The bronze table with empty cells and NA tokens as NULL, and the given load columns."""
     cols = [na_to_null(c).alias(c) for c in BRONZE_COLUMNS[table]]
-    return bronze.select("id", *cols)
+    return bronze.select(*load, *cols)
 
 
-def with_key(bronze: DataFrame, table: str, key: str) -> DataFrame:
+def with_key(bronze: DataFrame, table: str, key: str, load: tuple[str, ...] = LOAD) -> DataFrame:
     """Present cells plus the surrogate key of the source id; rows without a key dropped.
 
     A key is NULL exactly when its source cell is missing, so rows are
     dropped on the cell before the key is derived, and no filter on the
     derived key has to be evaluated.
     """
-    present = drop_null_keys(present_cells(bronze, table), SOURCE_ID[table])
+    present = drop_null_keys(present_cells(bronze, table, load), SOURCE_ID[table])
     return with_surrogate_key(present, SOURCE_ID[table], key)
 
 
@@ -52,17 +55,21 @@ def keyed(bronze: DataFrame, table: str, key: str) -> DataFrame:
 # Every per-row rule is applied before the keep-first shuffle: that stage is
 # as parallel as the input, and only typed columns cross the network.
 
-def silver_customers(stg_customers: DataFrame) -> DataFrame:
-    c = with_parsed_date(with_key(stg_customers, "customers", "customer_id"), "registration_date", "_registered")
-    typed = c.select(
-        "id",
+def typed_customers(stg_customers: DataFrame, load: tuple[str, ...] = LOAD) -> DataFrame:
+    """Every landed customer row with a key, typed as in silver."""
+    c = with_parsed_date(with_key(stg_customers, "customers", "customer_id", load), "registration_date", "_registered")
+    return c.select(
+        *load,
         "customer_id",
         "name",
         "city",
         F.col("_registered").alias("registration_date"),
         title_case(strip("type")).alias("customer_type"),
     )
-    return keep_first(typed, "customer_id").drop("id")
+
+
+def silver_customers(stg_customers: DataFrame) -> DataFrame:
+    return keep_first(typed_customers(stg_customers), "customer_id").drop("id")
 
 
 def backfill_region(title: str, region: str) -> F.Column:
@@ -140,12 +147,16 @@ def keyed_order_items(stg_order_items: DataFrame) -> DataFrame:
     return keyed(stg_order_items, "order_items", "item_id")
 
 
+def typed_order_items(stg_order_items: DataFrame) -> DataFrame:
+    """Every landed order line with a key, with its order's key, quantity and unit price typed as in silver."""
+    i = with_surrogate_key(with_key(stg_order_items, "order_items", "item_id"), "order", "order_id")
+    return with_money(with_quantity(i, "qty", "quantity"), "price", "unit_price")
+
+
 def silver_order_items(
     stg_order_items: DataFrame, products: DataFrame, hot_titles: DataFrame | None = None
 ) -> DataFrame:
-    i = with_surrogate_key(with_key(stg_order_items, "order_items", "item_id"), "order", "order_id")
-    i = with_money(with_quantity(i, "qty", "quantity"), "price", "unit_price")
-    typed = i.select(
+    typed = typed_order_items(stg_order_items).select(
         "id", "item_id", "order_id", F.col("product").alias("product_title"),
         match_key("product").alias("match_key"), "quantity", "unit_price",
     )
