@@ -17,6 +17,10 @@ restart resumes exactly after the last committed micro-batch:
 3. With revenue options, the same batch also advances a snapshot of revenue
    per store region and product title: snapshot n is snapshot n-1 plus the
    batch's new lines, written to a folder of batch n.
+4. With fact options, the batch's new lines are joined to static orders and
+   products, and its sales facts are written to a folder of batch n.
+
+Static tables are read in every batch, so pass stored ones.
 """
 
 from __future__ import annotations
@@ -28,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import match_key, na_to_null, with_money, with_quantity, with_surrogate_key
 from ..operators.lookup import balanced_join
-from ..schemas import BRONZE_COLUMNS, SILVER_SCHEMAS
+from ..plans.gold import fact_sales
+from ..schemas import BRONZE_COLUMNS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from ..sources.csv import _hadoop_path, path_exists
 
 LINE_COLUMNS = BRONZE_COLUMNS["order_items"]
@@ -122,6 +127,11 @@ def revenue_options(orders: DataFrame, stores: DataFrame, path: str) -> dict:
     return {"path": path, "orders": orders, "stores": stores}
 
 
+def fact_options(orders: DataFrame, path: str) -> dict:
+    """Static silver orders, and the folder of sales facts, for `refine_order_lines`."""
+    return {"path": path, "orders": orders}
+
+
 def refine_order_lines(
     lines: DataFrame,
     products: DataFrame,
@@ -129,6 +139,7 @@ def refine_order_lines(
     checkpoint: str,
     available_now: bool = True,
     revenue: dict | None = None,
+    facts: dict | None = None,
 ) -> StreamingQuery:
     """Emit each line key's first arrival once, resolved to products, into a folder per batch id."""
     spark = lines.sparkSession
@@ -137,6 +148,9 @@ def refine_order_lines(
         new = changed.where(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
         batch_path = f"{silver_path}/{BATCH}={batch_id}"
         resolve_products(new, products).write.mode("overwrite").parquet(batch_path)
+        if facts:
+            sales = fact_sales(spark.read.schema(REFINED_SCHEMA).parquet(batch_path), facts["orders"], products)
+            sales.write.mode("overwrite").parquet(f"{facts['path']}/{BATCH}={batch_id}")
         if revenue:
             delta = revenue_delta(spark.read.parquet(batch_path), revenue["orders"], revenue["stores"], products)
             previous = _snapshot_before(spark, revenue["path"], batch_id)
@@ -171,3 +185,11 @@ def read_regional_revenue(spark: SparkSession, revenue_path: str) -> DataFrame:
     if not batches:
         return spark.createDataFrame([], REVENUE_SCHEMA)
     return spark.read.schema(REVENUE_SCHEMA).parquet(f"{revenue_path}/{BATCH}={batches[-1]}")
+
+
+def read_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """The sales facts written so far."""
+    schema = GOLD_SCHEMAS["fact_sales"]
+    if not _batches(spark, facts_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(facts_path).select(schema.names)
