@@ -83,6 +83,15 @@ def ingest_csv_directory(
     return _store_layer(store, "bronze", tables, schemas, checks)
 
 
+def ingest_table(spark: SparkSession, path: str, table: str, store: LayerStore, loaded_at: datetime | None = None) -> DataFrame:
+    """Land one table from a CSV file or a folder of part files and return it as stored; other bronze tables stay as they are."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    landed = land_table(spark, path, BRONZE_COLUMNS[table], loaded_at or run_timestamp())
+    store.replace("bronze", table, landed)
+    return store.scan("bronze", table, bronze_schema(table))
+
+
 def read_bronze(store: LayerStore) -> dict[str, DataFrame]:
     return {t: store.scan("bronze", t, bronze_schema(t)) for t in BRONZE_COLUMNS}
 

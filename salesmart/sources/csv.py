@@ -1,16 +1,18 @@
 """Landing headed retail CSV files as text rows in file order.
 
 A table's input is one CSV file or a folder of CSV part files, read in name
-order.  Cells stay text exactly as written (no trimming, no typing); empty
-cells and NA tokens become NULL.  Headers are matched to the table's columns
-by their snake_case spelling.  A line with more fields than the header fails
-the job instead of being silently cut.
+order.  Each file has its own header, whose names are matched to the table's
+columns by their snake_case spelling, so files may differ in the order and
+choice of their columns.  Cells stay text exactly as written (no trimming, no
+typing); empty cells and NA tokens become NULL.  A line with more fields than
+its file's header fails the job instead of being silently cut.
 """
 
 from __future__ import annotations
 
 import csv
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _RECORD = "_malformed_record"
 _ROW = "_row_in_split"
+HEADERS_AT_ONCE = 32
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -54,18 +57,26 @@ def csv_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Header fields that all files of `path` share: their first line that is not blank, parsed with CSV quoting rules."""
-    header: list[str] = []
-    for file in csv_files(spark, path):
-        first = spark.read.text(file).where(F.trim(F.regexp_replace("value", "^\ufeff", "")) != "").first()
-        if first is None:
-            continue
-        found = next(csv.reader([first[0].removeprefix("\ufeff")]))  # byte order mark
-        if header and found != header:
-            raise ValueError(f"{file} has other columns than the files before it: {found}, not {header}")
-        header = found
-    return header
+def first_record(spark: SparkSession, file: str) -> list[str]:
+    """Fields of a file's first line that is not blank; no fields if there is none."""
+    p, fs = _hadoop_path(spark, file)
+    jvm, stream = spark.sparkContext._jvm, fs.open(p)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = iter(jvm.java.io.BufferedReader(text).readLine, None)
+        first = next((line for line in lines if line.removeprefix("\ufeff").strip()), "").removeprefix("\ufeff")  # byte order mark
+        while first.count('"') % 2 and (more := next(lines, None)) is not None:  # a line break within a name
+            first += f"\n{more}"
+    finally:
+        stream.close()
+    return next(csv.reader([first]), [])
+
+
+def read_headers(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """The header of each file.  Only the first lines are read, of many files at once, and no Spark job runs."""
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        return list(pool.map(lambda file: first_record(spark, file), files))
 
 
 def scan_csv(
@@ -74,29 +85,29 @@ def scan_csv(
     columns: list[str],
     multi_line: bool = True,
 ) -> DataFrame:
-    """Rows of a headed CSV as (`file_row`, *columns) text, NA tokens as NULL.
-
-    `file_row` is the 1-based line position over all files in name order.
-    Each target column takes the rightmost header that normalises to it;
-    columns without a header are NULL; other headers are ignored.
-    `multi_line=True` honours quoted line breaks but reads each file in one
-    task; with `False` large files split across tasks.
+    """Rows of headed CSV files as (`file_row`, *columns) text, NA tokens as NULL.
+
+    `file_row` is the 1-based line position over all files in name order; blank
+    lines do not count.  Each target column takes the rightmost header of the
+    row's file that normalises to it; columns without a header are NULL; other
+    headers are ignored, and so is a file without any known header.  All files
+    are read in one scan.  `multi_line=True` honours quoted line breaks but
+    reads each file in one task; with `False` large files split across tasks.
     """
-    header = read_header(spark, path)
-    positions = match_headers(header, columns)
     files = csv_files(spark, path)
-    if not positions or not files:
+    headers = read_headers(spark, files)
+    known = [(n, file, len(header), match_headers(header, columns)) for n, (file, header) in enumerate(zip(files, headers, strict=True))]
+    known = [(n, file, width, [at.get(c, -1) for c in columns]) for n, file, width, at in known if at]
+    if not known:
         schema = T.StructType([T.StructField("file_row", T.LongType(), False)] +
                               [T.StructField(c, T.StringType(), True) for c in columns])
         return spark.createDataFrame([], schema)
 
-    width = len(header)
-    fields = [T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)]
-    fields.append(T.StructField(_RECORD, T.StringType(), True))
+    cells = [f"_c{i}" for i in range(max(width for _, _, width, _ in known))]
+    fields = [T.StructField(c, T.StringType(), True) for c in [*cells, _RECORD]]
     raw = (
         spark.read.schema(T.StructType(fields))
-        .option("header", True)
-        .option("enforceSchema", True)
+        .option("header", False)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("quote", '"')
@@ -104,34 +115,41 @@ def scan_csv(
         .option("columnNameOfCorruptRecord", _RECORD)
         .option("columnPruning", False)
         .option("encoding", "UTF-8")
-        .csv(files)
+        .csv([file for _, file, _, _ in known])
     )
-    # Stamp the scan order before anything else: file, split, row within split.
+    # Spark keeps the text of records that have fewer or more fields than the widest header.
+    commas = F.length(F.regexp_replace(F.regexp_replace(_RECORD, '"(?:[^"]|"")*"', ""), "[^,]", ""))
+    only_space = lambda c: F.coalesce(F.col(c), F.lit("")).rlike("^\ufeff?\\s*$")
+    blank = F.col(_RECORD).isNotNull() & only_space(_RECORD) & only_space("_c0")
+    # Stamp the scan order of what is left before anything else: file, split, row within split.
     stamped = raw.select(
-        "*",
+        F.array(*cells).alias("_cells"),
+        F.coalesce(commas + 1, F.lit(len(cells))).alias("_fields"),
+        blank.alias("_blank"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias(_ROW),
-    )
-    # Spark keeps the text of records that are too short or too long; only the latter have a comma for every column.
-    commas = F.length(F.regexp_replace(F.regexp_replace(_RECORD, '"(?:[^"]|"")*"', ""), "[^,]", ""))
-    checked = stamped.where(
+    ).where(~F.col("_blank")).withColumn(_ROW, F.monotonically_increasing_id())
+
+    as_scanned = [(n, _hadoop_path(spark, file)[0].toUri().toString(), width, at) for n, file, width, at in known]
+    layouts = spark.createDataFrame(as_scanned, "_number int, _file string, _width int, _places array<int>")
+    splits = stamped.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first")).join(layouts, "_file", "left")
+    splits = splits.withColumn("_width", F.coalesce("_width", F.raise_error(F.concat(F.lit("no header is known for "), "_file")).cast("int")))
+    has_header = F.col("_block") == F.min("_block").over(Window.partitionBy("_file"))
+    splits = splits.withColumn("_header", has_header.cast("int"))  # the first row that is left in a file
+    order = Window.orderBy("_number", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum(F.col("_n") - F.col("_header")).over(order), F.lit(0)))
+    # One row per file split: bounded by input bytes / split size, safe to broadcast.
+    offsets = offsets.select("_file", "_block", "_first", "_header", "_offset", "_width", "_places")
+    positioned = stamped.join(F.broadcast(offsets), ["_file", "_block"])
+    rank = F.col(_ROW) - F.col("_first") - F.col("_header")
+    checked = positioned.where(rank >= 0).where(
         F.when(
-            commas >= width,
-            F.raise_error(F.concat_ws(" ", F.lit("CSV line has more fields than its header in"), "_file", F.lit("after cell"), "_c0")),
+            F.col("_fields") > F.col("_width"),
+            F.raise_error(F.concat_ws(" ", F.lit("CSV line has more fields than its header in"), "_file", F.lit("after cell"), F.col("_cells")[0])),
         ).otherwise(F.lit(True))
     )
-    splits = checked.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first"))
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0)))
-    # One row per file split: bounded by input bytes / split size, safe to broadcast.
-    positioned = checked.join(F.broadcast(offsets.select("_file", "_block", "_first", "_offset")), ["_file", "_block"])
-    file_row = (F.col("_offset") + F.col(_ROW) - F.col("_first") + 1).alias("file_row")
-    cells = [
-        (na_to_null(F.col(f"_c{positions[c]}")) if c in positions else F.lit(None).cast("string")).alias(c)
-        for c in columns
-    ]
-    return positioned.select(file_row, *cells)
+    texts = [na_to_null(F.get("_cells", F.col("_places")[k])).alias(c) for k, c in enumerate(columns)]
+    return checked.select((F.col("_offset") + rank + 1).alias("file_row"), *texts)
 
 
 def conform_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

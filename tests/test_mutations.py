@@ -138,11 +138,23 @@ def test_blank_first_line_short_lines_and_quoted_commas(spark, tmp_path):
     assert [(r.a, r.b) for r in rows] == [("1", None), ("1,5", "x\ny")]
 
 
-def test_part_files_must_share_a_header(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(ValueError, match="other columns"):
-        scan_csv(spark, str(tmp_path), ["a", "b"])
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_part_file_has_its_own_header(spark, tmp_path, multi_line):
+    # Made-up files: swapped columns, a column too many, blank lines, a line of empty cells, no known column, a name with a space.
+    (tmp_path / "1 first.csv").write_text("\n  \na,b\n1,2\n   \n3,\n,\n")
+    (tmp_path / "2.csv").write_text("B,Notes,A\nx,n,7\n8,n\n")
+    (tmp_path / "3.csv").write_text("q\n1\n")
+    (tmp_path / "4.csv").write_text("b\nlast\n")
+    rows = scan_csv(spark, str(tmp_path), ["a", "b"], multi_line).orderBy("file_row").collect()
+    assert [tuple(r) for r in rows] == [(1, "1", "2"), (2, "3", None), (3, None, None), (4, "7", "x"), (5, None, "8"), (6, None, "last")]
+
+
+def test_too_many_fields_for_a_narrow_file_fail(spark, tmp_path):
+    # Deliberately corrupted text: the second file allows two fields only, though the first has three.
+    (tmp_path / "1.csv").write_text("a,b,c\n1,2,3\n")
+    (tmp_path / "2.csv").write_text("b,a\n1,2\n1,2,\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        scan_csv(spark, str(tmp_path), ["a", "b"]).collect()
 
 
 def test_a_run_that_stops_midway_leaves_the_stored_layer(spark, tmp_path):
