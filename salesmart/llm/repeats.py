@@ -24,6 +24,7 @@ from salesmart.llm.winnowing import BASE, MIX, gram_hashes
 from salesmart.workspace import materialize
 
 PASSAGE = 20
+ADDED = ("kept_text", "n_words", "n_removed")
 WORDS_AT_ONCE = 1_500_000
 LAST_ID = (1 << 63) - 1
 SPACE = np.zeros(256, bool)
@@ -88,29 +89,34 @@ def exchange(batches: DataFrame, send: Callable, settle: Callable, dtype: np.dty
     """Sends records to the task of their part and what is found there back to documents.
 
     `send` maps batches of rows to (records to send, their parts, answers found at once) and
-    `settle` all records of a part to answers.  Answers are records with a field `document`;
-    they return as rows (document, records), where document is its low 32 bits.
+    `settle` all records of a part to answers.  Answers are records with a field `document`.
+    On their way back they are packed by the part that their document belongs to.  They return
+    as one row (document, records) for each document, where document is its low 32 bits.
     """
 
-    def answered(answers: np.ndarray) -> pd.DataFrame:
-        rows = packed(answers, (answers["document"] & answers["document"].dtype.type(0xFFFFFFFF)).astype(np.int64))
-        return rows.rename(columns={"part": "document"})
+    def documents(answers: np.ndarray) -> np.ndarray:
+        return (answers["document"] & answers["document"].dtype.type(0xFFFFFFFF)).astype(np.int64)
 
     def outgoing(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for records, part, answers in send(rows):
-            yield packed(records, part).assign(document=-1)[["part", "document", "records"]]
-            yield answered(answers).assign(part=lambda r: r["document"] % parts)[["part", "document", "records"]]
+            yield packed(records, part).assign(answer=False)
+            yield packed(answers, documents(answers) % parts).assign(answer=True)
 
     def incoming(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks: list[bytes] = []
         for batch in rows:
-            sent = batch["document"] < 0
-            blocks += batch["records"][sent].tolist()
-            yield batch.loc[~sent, ["document", "records"]]
-        yield answered(settle(unpacked(blocks, dtype)))
+            blocks += batch["records"][~batch["answer"]].tolist()
+            yield batch.loc[batch["answer"], ["part", "records"]]
+        answers = settle(unpacked(blocks, dtype))
+        yield packed(answers, documents(answers) % parts)
 
-    sent = batches.mapInPandas(outgoing, "part int, document long, records binary")
-    return sent.repartitionById(parts, "part").mapInPandas(incoming, "document long, records binary")
+    def returned(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        answers = unpacked([block for batch in rows for block in batch["records"]], dtype)
+        yield packed(answers, documents(answers)).rename(columns={"part": "document"})
+
+    sent = batches.mapInPandas(outgoing, "part int, records binary, answer boolean")
+    answered = sent.repartitionById(parts, "part").mapInPandas(incoming, "part int, records binary")
+    return answered.repartitionById(parts, "part").mapInPandas(returned, "document long, records binary")
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,13 +228,15 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     them in a row; passages are judged on the input, not on what is left.  Kept
     words are joined by one space.  NULL texts have no words; rows without
     doc_id count as last; rows that repeat both doc_id and text count as one
-    document and stay alike; an empty table stays empty.
+    document and stay alike; an empty table stays empty.  Other columns are kept,
+    but for those with the names of the added ones, which are replaced.
     """
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    keyed = docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others"), F.xxhash64("doc_id", "text").alias("document"))
+    others = {c: f"other_{n}" for n, c in enumerate(docs.columns) if c not in ("doc_id", "text", *ADDED)}
+    row = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    keyed = docs.select("doc_id", "text", row.alias("row"), F.xxhash64("doc_id", "text").alias("document"))
     keyed = keyed.withColumn("low", F.col("document").bitwiseAND(0xFFFFFFFF))
-    answers = lambda rows, name: rows.groupBy(F.col("document").alias("low")).agg(F.collect_list("records").alias(name))
+    answers = lambda rows, name: rows.select(F.col("document").alias("low"), F.array("records").alias(name))
     found = materialize(anchor_hits(docs.select("text", F.xxhash64("doc_id", "text").alias("document")), passage // 2, parts))
     repeats = repeated_windows(keyed.join(answers(found, "found"), "low"), passage, parts)
 
@@ -248,4 +256,5 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept_text", "n_words", "n_removed"])
 
     judged = keyed.join(answers(repeats, "repeats"), "low", "left").withColumn("judged", removed("text", "doc_id", "document", "repeats"))
-    return judged.select(*[F.col(f"others.{c}") if c in others else F.col(c) for c in docs.columns], "judged.*")
+    kept = [F.col("row")[others[c]].alias(c) if c in others else F.col(c) for c in docs.columns if c not in ADDED]
+    return judged.select(*kept, "judged.*")

@@ -134,6 +134,12 @@ def test_repeated_passages_are_removed(docs, rows, empty):
     found = repeats.without_repeats(docs)
     assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found.collect()} == expected
     assert repeats.without_repeats(empty).count() == 0
+    clashing = docs.selectExpr("doc_id", "text", "'a' col1", "'b' row", "'c' n_words", "'d' other_0", "'e' document", "'f' low")
+    same = repeats.without_repeats(clashing)
+    assert same.columns == ["doc_id", "text", "col1", "row", "other_0", "document", "low", "kept_text", "n_words", "n_removed"]
+    assert {tuple(r) for r in same.selectExpr("col1", "row", "other_0", "document", "low").distinct().collect()} == {("a", "b", "d", "e", "f")}
+    columns = ["doc_id", "kept_text", "n_words", "n_removed"]
+    assert sorted(map(tuple, same.select(columns).collect()), key=str) == sorted(map(tuple, found.select(columns).collect()), key=str)
 
 
 def test_surrogates_keep_type_and_coreference(spark):
