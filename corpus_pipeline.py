@@ -29,10 +29,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of 20 words that start earlier; texts without any stay as they are."""
-    judged = repeats.without_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    judged = judged.withColumn("text", text)
-    return judged.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    judged = repeats.without_repeats(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("row")))
+    shortened = F.col("n_removed") > 0
+    columns = {"doc_id": F.col("doc_id"), "text": F.when(shortened, F.col("kept_text")).otherwise(F.col("text"))} | {c: F.col("row")[c] for c in others}
+    if "n_chars" in others:
+        columns["n_chars"] = F.when(shortened, F.length("kept_text")).otherwise(columns["n_chars"])
+    return judged.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
