@@ -34,6 +34,11 @@ class ByteTokens:
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    @property
+    def size(self) -> int:
+        """Number of ids, special ones included."""
+        return self._bpe.n_vocab
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; the strings of special tokens in it are these tokens."""
         return self._bpe.encode_to_numpy(text or "", allowed_special="all")

@@ -197,11 +197,16 @@ def test_every_piece_has_a_place_of_its_own(docs, rows, empty):
     assert packing.pack_documents(empty, tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
-def test_shards_read_back_in_slot_order(docs, tmp_path):
+def test_shards_read_back_in_slot_order(docs, rows, empty, tmp_path):
     written = shards.write_training_order(docs, tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "order"), 7, length=64, records=50).toPandas().sort_values("slot")
     assert written.slot.tolist() == list(range(len(written)))
     read = list(shards.read_slots(str(tmp_path / "order"), 30, 60, length=64, records=50))
-    assert [len(ids) for ids in read] == written.n_tokens[30:90].tolist()
+    encoded = {i: byte_tokens(tokenizer_file("byte_bpe_50k.json")).encode(t) for i, t, _ in rows}
+    places = written[30:90].itertuples()
+    assert all(ids.tolist() == encoded[p.doc_id][64 * p.piece : 64 * p.piece + 64].tolist() for ids, p in zip(read, places, strict=True))
+    assert written.n_tokens.sum() == sum(map(len, encoded.values()))
+    none = shards.write_training_order(empty, tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "none"), 7)
+    assert none.collect() == []
     assert sorted(shards.permuted(np.arange(1000), 1000, 9)) == list(range(1000))
 
 
