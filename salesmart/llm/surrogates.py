@@ -49,7 +49,7 @@ NAME = r"[^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
 CAPITAL = r"(?=[^\W\d_a-zа-я])"
 IP = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 ENTITY = re.compile(
-    r"(?P<email>\b[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}\b)"
+    r"(?<![\w.+-])[.+-]*+(?P<email>\w[\w.+-]*+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}\b)"
     rf"|(?P<ip>(?<![\w.]){IP})"
     r"|(?P<phone>(?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
     rf"|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:(?![ .-]{IP})[ .-]?\d{{2,4}}){{1,4}}(?!\w)"
@@ -194,7 +194,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "card":
         drawn = _same_form(value, draws, keep=1, more=more)
         return drawn[:-1] + _check_digit(drawn[:-1]) if value[-1] == _check_digit(value[:-1]) else drawn
-    return _same_form(value, draws, keep={"phone": 1, "key": 4, "iban": 2}.get(kind, 0), more=more)
+    drawn = _same_form(value, draws, keep={"phone": 1, "key": 4, "iban": 2}.get(kind, 0), more=more)
+    return drawn[:2] + _iban_digits(drawn) + drawn[4:] if kind == "iban" and value[2:4] == _iban_digits(value) else drawn
+
+
+def _iban_digits(value: str) -> str:
+    """The two check digits of an account number: with them, the whole leaves 1 when divided by 97."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in value[4:] + value[:2] + '00')) % 97:02}"
 
 
 def written_like(mention: str, value: str, kind: str) -> str:

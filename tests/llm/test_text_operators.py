@@ -178,6 +178,14 @@ def test_entities_are_found_whole():
     assert f"Mr. {first[0]}. " in changed and "Smith" not in changed and "John" not in changed and f"{first}'s;" in changed
 
 
+def test_addresses_in_long_texts_and_valid_account_numbers():
+    # Made-up text: a megabyte that could be the start of an address, and a well-known example of an account number.
+    found = surrogates.entities("a-" * 500_000 + " ..eva.b@mail.example.com")
+    assert [f[3] for f in found] == ["eva.b@mail.example.com"]
+    drawn = surrogates.surrogate("iban", "GB82WEST12345698765432", b"key")
+    assert drawn != "GB82WEST12345698765432" and drawn[:2] == "GB" and drawn[2:4] == surrogates._iban_digits(drawn)
+
+
 def test_surrogates_end_where_a_form_has_no_free_values(spark):
     # Made-up secrets and addresses: masked ones, one that no other letters or digits can replace, and all of one form.
     masked = ["password: ********", "token: ______"]
