@@ -10,11 +10,9 @@ from .text import col_of, na_to_null, strip
 # Namespace of the name-based (version 5) UUIDs given to source ids.
 KEY_NAMESPACE = "550e8400-e29b-41d4-a716-446655440000"
 
-_UUID_GROUPS = r"^(.{8})(.{4})(.{4})(.{4})(.{12})$"
-
 
 def _dashed(hex32: Column) -> Column:
-    return F.regexp_replace(hex32, _UUID_GROUPS, "$1-$2-$3-$4-$5")
+    return F.concat_ws("-", *[F.substring(hex32, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
 def _digest(text: Column, namespace: str) -> Column:
@@ -22,14 +20,18 @@ def _digest(text: Column, namespace: str) -> Column:
 
 
 def _v5_from_digest(digest: Column) -> Column:
-    hex32 = F.concat(
-        F.substring(digest, 1, 12),
-        F.lit("5"),  # version nibble
+    return F.concat(
+        F.substring(digest, 1, 8),
+        F.lit("-"),
+        F.substring(digest, 9, 4),
+        F.lit("-5"),  # version nibble
         F.substring(digest, 14, 3),
+        F.lit("-"),
         F.translate(F.substring(digest, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab"),  # variant bits
-        F.substring(digest, 18, 15),
+        F.substring(digest, 18, 3),
+        F.lit("-"),
+        F.substring(digest, 21, 12),
     )
-    return _dashed(hex32)
 
 
 def uuid5(text: Column, namespace: str = KEY_NAMESPACE) -> Column:
@@ -45,11 +47,12 @@ def normalized_id(c: str | Column) -> Column:
 def _bare_uuid(text: Column) -> Column:
     """The text without `urn:`, `uuid:`, outer braces and hyphens, as a UUID parser reads it."""
     bare = F.replace(F.replace(text, F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
-    return F.replace(F.regexp_replace(bare, r"^[{}]+|[{}]+$", ""), F.lit("-"), F.lit(""))
+    return F.replace(F.btrim(bare, F.lit("{}")), F.lit("-"), F.lit(""))
 
 
 def _key(bare: Column, digest: Column) -> Column:
-    return F.when(bare.rlike(r"^[0-9a-fA-F]{32}$"), _dashed(F.lower(bare))).otherwise(_v5_from_digest(digest))
+    is_uuid = (F.octet_length(bare) == 32) & bare.rlike("^[0-9a-fA-F]{32}$")  # the length alone settles most ids
+    return F.when(is_uuid, _dashed(F.lower(bare))).otherwise(_v5_from_digest(digest))
 
 
 def surrogate_key(c: str | Column) -> Column:

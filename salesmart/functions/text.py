@@ -16,7 +16,7 @@ NA_TOKENS: tuple[str, ...] = (
 # White space as Python's str.strip() and str.split() see it: Unicode white
 # space plus the information separators U+001C..U+001F.
 _WS = r"[\s\x1c-\x1f]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 SPLIT_PATTERN = rf"(?U){_WS}+"
 # Title case starts a new word at every letter that follows a non-letter.
 _WORD_START = r"(?<=\P{L})(?=\p{L})"
@@ -34,7 +34,7 @@ def na_to_null(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space (and U+001C..U+001F)."""
-    return F.regexp_replace(col_of(c), STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: str | Column) -> Column:
