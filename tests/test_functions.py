@@ -66,6 +66,9 @@ def test_title_case_and_strip(spark):
     cleaned = column(spark, values, lambda c: title_case(strip(na_to_null(c))))
     assert cleaned == ["North-East", "B2B", "O'Neil'S", "3D Printer", "Standard", "Home & Garden", None, ""]
     assert column(spark, [" x ", "\x1cy\x1f"], strip) == ["x", "y"]
+    codes = (*range(1, 0x100), *range(0x1680, 0x1690), *range(0x2000, 0x2070), 0x3000, 0xFEFF)
+    texts = [f"{chr(c)}a{chr(c)}b{chr(c)}" for c in codes]
+    assert column(spark, texts, strip) == [text.strip() for text in texts]
 
 
 def test_match_keys(spark):
