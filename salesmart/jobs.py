@@ -7,6 +7,7 @@ DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .operators import baskets
-from .plans import analytics, approx, columns, forecast, gold, history, patterns, quality, refresh, reports, silver
+from .plans import analytics, approx, columns, forecast, forgetting, gold, history, patterns, quality, refresh, reports, silver
 from .plans.warehouse import Warehouse
 from .schemas import SILVER_SCHEMAS
 from .sources.store import LayerStore
-from .workspace import materialize, warehouse_dir
+from .workspace import materialize, scratch_dir, warehouse_dir
 
 
 def _wh(spark: SparkSession, landed_dir: str) -> Warehouse:
@@ -386,6 +387,18 @@ def layer_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
     return store.scan("silver", "orders", SILVER_SCHEMAS["orders"])
 
 
+def forget_inactive_customers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Store every table that holds customer names in a new warehouse, then forget the names not active since 2023."""
+    w, store = _wh(spark, landed_dir), LayerStore(spark, scratch_dir(spark, "forgetting"))
+    for table in ("customers", "orders"):
+        store.overwrite("bronze", table, w.bronze[table])
+    store.overwrite("silver", "customers", w.customers)
+    customers = store.scan("silver", "customers", SILVER_SCHEMAS["customers"])
+    store.overwrite("silver", "orders", silver.silver_orders(w.bronze["orders"], customers, w.hot.customer_names))
+    store.overwrite("gold", "dim_customer", gold.dim_customer(customers))
+    return forgetting.forget_inactive_customers(store, dt.date(2023, 1, 1))
+
+
 # Approximate analytics ---------------------------------------------------------
 
 def approx_distinct_buyers_by_quarter(spark: SparkSession, landed_dir: str) -> DataFrame:

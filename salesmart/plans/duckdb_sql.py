@@ -563,6 +563,23 @@ customer_history AS (
   FROM flagged_customers WHERE changed WINDOW w AS (PARTITION BY customer_id ORDER BY id))
 """
 
+_NAMED_TABLES = (
+    ("bronze", "customers", "stg_customers", "name"),
+    ("bronze", "orders", "stg_orders", "customer_name"),
+    ("silver", "customers", "silver_customers", "name"),
+    ("silver", "orders", "silver_orders", "customer_name"),
+    ("gold", "dim_customer", "silver_customers", "name"),
+)
+FORGET_INACTIVE_CUSTOMERS_SQL = _q(f""", forgotten AS (
+  SELECT k FROM (
+    SELECT {match_key("name")} AS k, {parse_date("registration_date")} AS day FROM stg_customers
+    UNION ALL SELECT {match_key("customer_name")}, {parse_date("date")} FROM stg_orders)
+  WHERE k <> '' GROUP BY k HAVING max(day) < DATE '2023-01-01')
+""" + " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{table}' AS table_name, count(*) AS rows_changed, count(DISTINCT k) AS names_removed "
+    f"FROM (SELECT {match_key(text)} AS k FROM {source}) JOIN forgotten USING (k)"
+    for layer, table, source, text in _NAMED_TABLES))
+
 CUSTOMER_HISTORY_SQL = _q(CUSTOMER_HISTORY_CTE + "SELECT * FROM customer_history")
 
 SALES_BY_CUSTOMER_VERSION_SQL = _q(CUSTOMER_HISTORY_CTE + f"""
@@ -678,6 +695,7 @@ DUCKDB_SQL: dict[str, str] = {
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_value_bounds": CHECK_VALUE_BOUNDS_SQL,
     "customer_history": CUSTOMER_HISTORY_SQL,
+    "forget_inactive_customers": FORGET_INACTIVE_CUSTOMERS_SQL,
     "sales_by_customer_version": SALES_BY_CUSTOMER_VERSION_SQL,
     "late_corrections": LATE_CORRECTIONS_SQL,
     "price_outliers": PRICE_OUTLIERS_SQL,
