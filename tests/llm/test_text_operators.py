@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -247,30 +248,52 @@ def test_search_prunes_no_block_that_holds_a_best_document():
         assert [every[shard.ids[p]] for p in places] == pytest.approx(scores.tolist(), abs=1e-3)
 
 
-def test_language_model_probabilities_sum_to_one():
+def test_language_model_probabilities_sum_to_one(monkeypatch):
+    """In every context, over all known words and an unknown one, whether words are common or not."""
+    monkeypatch.setattr(pitman_yor, "summed", lambda counts, values_of: values_of(counts))
     random_ = np.random.default_rng(0)
-    key = np.unique(random_.integers(1, 40, 200).astype(np.uint64) << np.uint64(8) | random_.integers(0, 3, 200).astype(np.uint64))
+    key = np.unique(random_.integers(1, 40, 200).astype(np.uint64) * np.uint64(pitman_yor.CONTEXTS) | random_.integers(0, 3, 200).astype(np.uint64))
     counts = np.zeros(len(key), pitman_yor.COUNT)
     counts["key"], counts["n"] = key, random_.integers(1, 300, len(key))
-    corpus = pitman_yor.Corpus(int(counts["n"].sum()), len(np.unique(key >> np.uint64(8))), 0.7, 0.6)
-    rooms = pitman_yor.Restaurants(counts, 0, corpus)
-    for _ in range(3):
-        tables, customers = (np.bincount(rooms.context, x, pitman_yor.CONTEXTS) for x in (rooms.tables, rooms.n))
-        totals = pitman_yor.Totals(customers, tables, int(rooms.parent_tables.sum()))
-        every = np.append(np.unique(key & ~pitman_yor.CONTEXT_BITS), np.uint64(99 << 8))  # the last is unknown
-        assert rooms.probability(every | np.uint64(1), totals).sum() == pytest.approx(1)
-        rooms.sweep(totals)
-        assert (rooms.tables <= rooms.n).all()
-
-
-def test_frequent_words_score_the_same_from_their_table(docs, monkeypatch):
+    words, held = np.unique(key & ~pitman_yor.CONTEXT_BITS), np.bincount((key & pitman_yor.CONTEXT_BITS).astype(int), counts["n"], pitman_yor.CONTEXTS)
+    seen = np.array([counts["n"][key & ~pitman_yor.CONTEXT_BITS == w].sum() for w in words], np.int64)
+    scores = []
+    for common in (0, 5):
+        corpus = pitman_yor.Corpus(int(seen.sum()), len(words), 0.7, 0.6, words[:common], seen[:common], held.astype(np.int64))
+        rooms = pitman_yor.Restaurants(counts, corpus)
+        predict = pitman_yor.Predictor(rooms, pitman_yor.sample(counts, corpus))
+        assert (rooms.tables <= rooms.n).all() and (rooms.tables >= 1).all() and (rooms.parent_tables <= rooms.parent_customers).all()
+        for context in (0, 1, 2, 77):  # nothing was seen in the last
+            found, probability = predict(np.append(words, np.uint64(99 * pitman_yor.CONTEXTS)) | np.uint64(context))
+            assert found.tolist() == [*seen, 0] and probability.min() > 0 and probability.sum() == pytest.approx(1)
+            scores.append(probability)
+    assert np.allclose(scores[:4], scores[4:])
+
+
+def test_language_model_counts_and_scores(spark, docs, rows, empty, monkeypatch):
+    """Counts and base scores equal a plain version; scores depend neither on what counts as frequent nor on the number of parts."""
     score = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in pitman_yor.score_documents(docs, docs.where("doc_id % 3 > 0")).collect()}
     found = score()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = {doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(lower)), None] for doc_id, text, _ in rows}
+    seen = Counter(t for doc_id, words in tokens.items() if doc_id % 3 for t in words)
+    assert found.keys() == tokens.keys()
+    for doc_id, words in tokens.items():
+        base = sum(math.log10((seen[t] + 1) / (sum(seen.values()) + len(seen) + 1)) for t in words)
+        assert found[doc_id][:3] == (len(words), sum(t in seen for t in words), pytest.approx(base))
+    assert sum(v[3] for v in found.values()) > sum(v[2] for v in found.values())
     monkeypatch.setattr(pitman_yor, "FREQUENT", 2)  # no word is that frequent
-    expected = score()
-    assert found.keys() == expected.keys()
-    for doc_id, values in expected.items():
-        assert found[doc_id] == pytest.approx(values)
+    monkeypatch.setattr(pitman_yor, "TOGETHER", 10)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        for doc_id, values in score().items():
+            assert found[doc_id] == pytest.approx(values)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert pitman_yor.score_documents(empty, empty).count() == 0
+    untrained = pitman_yor.score_documents(docs.where("doc_id = 1"), empty).first()
+    assert (untrained.n_known, untrained.train_tokens, untrained.base_score) == (0, 0, 0)
 
 
 def test_quality_network_learns_and_covers_the_whole_text():
