@@ -17,13 +17,14 @@ Pairs of words that make up much of the text are scored where their documents ar
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.repeats import runs
@@ -65,6 +66,16 @@ class Totals(NamedTuple):
     parent_customers: int
 
 
+class Shared:
+    """A value that tasks of several jobs read.  It is broadcast once and compressed, since every executor keeps it on disk."""
+
+    def __init__(self, value):
+        self._sent = SparkSession.active().sparkContext.broadcast(zstandard.compress(pickle.dumps(value), 3))
+
+    def get(self):
+        return pickle.loads(zstandard.decompress(self._sent.value))
+
+
 def keys(text: str | None) -> np.ndarray:
     """A key for each word and one for the end: a hash of the word above that of the word before it; 0 is the context at the start."""
     words = np.append(terms(text).view(np.uint64) & ~CONTEXT_BITS, END)
@@ -234,12 +245,14 @@ class Restaurants:
 class Predictor:
     """Predictive probabilities averaged over the sweeps after the warm-up."""
 
-    def __init__(self, rooms: Restaurants, history: list[Totals]):
+    def __init__(self, rooms: Restaurants, history: list[Shared]):
         self._rooms, self._samples = rooms, []
-        for turn, (before, after) in enumerate(zip(history, history[1:]), 1):
-            rooms.sweep(before, turn)
+        after = history[0].get()
+        for turn, totals in enumerate(history[1:], 1):
+            rooms.sweep(after, turn)
+            after = totals.get()
             if turn > WARM_UP:
-                below = lambda customers, tables: parent_probability(customers, tables, after.parent_customers, after.parent_tables, rooms.corpus)
+                below = lambda customers, tables, after=after: parent_probability(customers, tables, after.parent_customers, after.parent_tables, rooms.corpus)
                 self._samples.append((after.tables, rooms.tables.astype(np.int32), below(rooms.parent_customers, rooms.parent_tables), below(rooms.common_customers, rooms.common_tables), below(0, 0)))
 
     def __call__(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,21 +306,23 @@ def describe(counted: DataFrame, common: np.ndarray) -> Corpus:
     return Corpus(sums["tokens"], sums["words"] + len(common), share(sums["ones"], sums["twos"]), float(parent), common, seen, held)
 
 
-def sample(counted: DataFrame, corpus: Corpus) -> list[Totals]:
+def sample(counted: DataFrame, known: Shared) -> list[Shared]:
     """Totals before the first sweep and after each one."""
-    history: list[Totals] = []
+    history: list[Shared] = []
+    corpus, last = known.get(), None
     for turn in range(WARM_UP + SAMPLES + 1):
 
         def values(rows: np.ndarray) -> np.ndarray:
-            rooms = Restaurants(rows, corpus)
+            rooms = Restaurants(rows, known.get())
             for at, before in enumerate(history, 1):
-                rooms.sweep(before, at)
+                rooms.sweep(before.get(), at)
             return rooms.sums()
 
         sums = summed(counted, values)
         tables, common, others = sums[:CONTEXTS].astype(np.int32), sums[CONTEXTS:-1], int(sums[-1])
-        of_common = seat_parent(corpus.common, history[-1].common, history[-1], corpus, turn).sum() if history else len(common)
-        history = [*history, Totals(tables, common, others + int(of_common), int((history[-1].tables if history else tables).sum()))]
+        of_common = seat_parent(corpus.common, last.common, last, corpus, turn).sum() if last else len(common)
+        last = Totals(tables, common, others + int(of_common), int((last or Totals(tables, common, 0, 0)).tables.sum()))
+        history = [*history, Shared(last)]
     return history
 
 
@@ -319,10 +334,11 @@ class Frequent(NamedTuple):
     probability: np.ndarray
 
 
-def frequent_pairs(counted: DataFrame, corpus: Corpus, history: list[Totals]) -> Frequent:
+def frequent_pairs(counted: DataFrame, known: Shared, history: list[Shared]) -> Frequent:
     """What scores the pairs of words with a share of FREQUENT of the training text; there are at most 1 / FREQUENT of them."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        corpus = known.get()
         for batch in batches:
             for block in batch["records"]:
                 rows = unpack([block], COUNT)
@@ -368,11 +384,13 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     common = common_words(training)
     counted = count_words(training, common, parts)
     corpus = describe(counted, common)
-    history = sample(counted, corpus)
-    frequent = frequent_pairs(counted, corpus, history)
+    train_tokens, known = corpus.tokens, Shared(corpus)
+    history = sample(counted, known)
+    frequent = frequent_pairs(counted, known, history)
     document_part = lambda rows: (rows["document"] % np.uint64(parts)).astype(np.int64)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        corpus = known.get()
         for batch in batches:
             rows = entries_of(batch)
             at, often = find(frequent.key, rows["key"])
@@ -382,7 +400,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pack(scored, document_part(scored)).rename(columns={"records": "scored"}).assign(records=None, counts=None)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks, counts = [], []
+        corpus, blocks, counts = known.get(), [], []
         for batch in batches:
             blocks += batch["records"].dropna().tolist()
             counts += batch["counts"].dropna().tolist()
@@ -402,14 +420,14 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), "text")
     entries = keyed.select("document", "text").mapInPandas(send, "part int, records binary, counts binary, scored binary")
-    known = counted.select("part", F.lit(None).cast("binary").alias("records"), F.col("records").alias("counts"), F.lit(None).cast("binary").alias("scored"))
-    scores = entries.union(known).repartitionById(parts, "part").mapInPandas(score, "part int, records binary")
+    learned = counted.select("part", F.lit(None).cast("binary").alias("records"), F.col("records").alias("counts"), F.lit(None).cast("binary").alias("scored"))
+    scores = entries.union(learned).repartitionById(parts, "part").mapInPandas(score, "part int, records binary")
     scores = scores.repartitionById(parts, "part").mapInPandas(total, "document long, tokens long, known long, base double, score double")
     rows = keyed.select("doc_id", "document")
     copies = rows.groupBy("document").agg(F.count("*").alias("copies"))  # repeated rows were added up
     each = scores.join(copies, "document").select("document", *[(F.col(c) / F.col("copies")).alias(c) for c in ("tokens", "known", "base", "score")])
     return rows.join(each, "document").select(
-        "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"), F.lit(corpus.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score"
+        "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score"
     )
 
 

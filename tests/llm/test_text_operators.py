@@ -248,7 +248,7 @@ def test_search_prunes_no_block_that_holds_a_best_document():
         assert [every[shard.ids[p]] for p in places] == pytest.approx(scores.tolist(), abs=1e-3)
 
 
-def test_language_model_probabilities_sum_to_one(monkeypatch):
+def test_language_model_probabilities_sum_to_one(spark, monkeypatch):
     """In every context, over all known words and an unknown one, whether words are common or not."""
     monkeypatch.setattr(pitman_yor, "summed", lambda counts, values_of: values_of(counts))
     random_ = np.random.default_rng(0)
@@ -261,7 +261,7 @@ def test_language_model_probabilities_sum_to_one(monkeypatch):
     for common in (0, 5):
         corpus = pitman_yor.Corpus(int(seen.sum()), len(words), 0.7, 0.6, words[:common], seen[:common], held.astype(np.int64))
         rooms = pitman_yor.Restaurants(counts, corpus)
-        predict = pitman_yor.Predictor(rooms, pitman_yor.sample(counts, corpus))
+        predict = pitman_yor.Predictor(rooms, pitman_yor.sample(counts, pitman_yor.Shared(corpus)))
         assert (rooms.tables <= rooms.n).all() and (rooms.tables >= 1).all() and (rooms.parent_tables <= rooms.parent_customers).all()
         for context in (0, 1, 2, 77):  # nothing was seen in the last
             found, probability = predict(np.append(words, np.uint64(99 * pitman_yor.CONTEXTS)) | np.uint64(context))
