@@ -206,17 +206,19 @@ class Restaurants:
     """The customers of one part's words in their contexts and in the parent."""
 
     def __init__(self, counts: np.ndarray, corpus: Corpus):
-        self.corpus, self.key, self.n = corpus, counts["key"], counts["n"].astype(np.int64)
-        self.context = (self.key & CONTEXT_BITS).astype(np.int64)
-        self.starts, self._word = runs(self.key & ~CONTEXT_BITS)
-        self.words = (self.key & ~CONTEXT_BITS)[self.starts]
+        self.corpus, self.key, self.n = corpus, counts["key"].copy(), counts["n"].astype(np.int32)
+        self.context = (self.key & CONTEXT_BITS).astype(np.int32)
+        self.starts, word = runs(self.key & ~CONTEXT_BITS)
+        self.words = self.key[self.starts] & ~CONTEXT_BITS
+        self._many = np.flatnonzero(self.n > 1)  # a single customer has no choice of tables
+        self._word = word[self._many]
         self._place, self.common = find(corpus.common, self.words)
-        self.tables = np.ones(len(self.key), np.int64)
+        self.tables = np.ones(len(self.key), np.int32)
         self.parent_customers, self.parent_tables = self._sums(self.tables), np.ones(len(self.words), np.int64)
         self.common_customers = self.common_tables = np.zeros(len(corpus.common), np.int64)
 
     def _sums(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts) if len(self.starts) else values[:0]
+        return np.add.reduceat(values, self.starts, dtype=np.int64) if len(self.starts) else np.zeros(0, np.int64)
 
     def _whole(self, own: np.ndarray, of_common: np.ndarray) -> np.ndarray:
         """Values of the words held here, those of common words taken from all parts."""
@@ -233,8 +235,10 @@ class Restaurants:
         self.parent_customers = self._whole(self._sums(self.tables), totals.common)
         self.parent_tables = self._whole(seat_parent(self.words, self.parent_customers, totals, self.corpus, turn), self.common_tables)
         below = parent_probability(self.parent_customers, self.parent_tables, int(totals.tables.sum()), totals.parent_tables, self.corpus)
-        opening = (STRENGTH + self.corpus.discount * totals.tables[self.context]) * below[self._word]
-        self.tables = seat(self.n, opening, self.corpus.discount, self.key, turn)
+        many = self._many
+        opening = (STRENGTH + self.corpus.discount * totals.tables[self.context[many]]) * below[self._word]
+        self.tables = np.ones(len(self.key), np.int32)
+        self.tables[many] = seat(self.n[many], opening, self.corpus.discount, self.key[many], turn)
 
     def sums(self) -> np.ndarray:
         """What this part adds to the totals: tables of each context, customers of common words in the parent, tables of other words there."""
@@ -253,7 +257,7 @@ class Predictor:
             after = totals.get()
             if turn > WARM_UP:
                 below = lambda customers, tables, after=after: parent_probability(customers, tables, after.parent_customers, after.parent_tables, rooms.corpus)
-                self._samples.append((after.tables, rooms.tables.astype(np.int32), below(rooms.parent_customers, rooms.parent_tables), below(rooms.common_customers, rooms.common_tables), below(0, 0)))
+                self._samples.append((after.tables, rooms.tables, below(rooms.parent_customers, rooms.parent_tables), below(rooms.common_customers, rooms.common_tables), below(0, 0)))
 
     def __call__(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often the word of each key was seen in training, and its probability in its context; an unknown word has that of one unseen dish."""
