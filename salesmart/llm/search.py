@@ -1,8 +1,10 @@
 """Exact BM25 search for the best k documents, with block-max pruning.
 
-Documents are dealt into shards, each small enough for one task to index.  All
+Documents are dealt into shards, each small enough to be indexed in memory.  All
 queries visit every shard; term statistics are those of the whole corpus, so
-the shards' best lists merge into the exact result.
+the shards' best lists merge into the exact result.  A task takes its shards one
+after another and gets the queries once, so the copies of the queries grow with
+the cores and not with the documents.
 
 In a shard, frequent terms have their largest contribution stored for every
 block of documents.  Together with the rare terms, which are summed exactly,
@@ -26,6 +28,7 @@ from salesmart.workspace import materialize
 
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 16_000
+TASKS_PER_CORE = 2
 BLOCK, FIRST_BLOCKS = 64, 4
 QUERIES_AT_ONCE = 128
 FREQUENT = 1 / 16
@@ -68,8 +71,11 @@ class Shard:
         self._documents, self._gains = document[~dense][order], gain[~dense][order]
         self._starts = np.append(0, np.cumsum(np.where(self._column < 0, held, 0)))
 
-    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its terms and their weights, the places and scores of all documents that may be among the best k."""
+    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, reached_before: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, its terms and their weights, the places and scores of all documents that may be among the best k.
+
+        Documents with less than `reached_before`, a score for each query, may be left out.
+        """
         weights, rare = np.zeros((len(queries), self._dense.shape[1]), np.float32), np.zeros((len(queries), self.size))
         for i, (term, weight) in enumerate(queries):
             at = np.minimum(np.searchsorted(self._terms, term), max(0, len(self._terms) - 1))
@@ -85,13 +91,16 @@ class Shard:
         blocks = (len(queries), -1, BLOCK)
         bounds = weights @ self._bounds.T + rare.reshape(blocks).max(axis=2) + slack[:, None]
         scores, least = np.full(rare.shape, -np.inf), np.zeros((len(queries), 1))
+        if reached_before is not None:
+            least = np.maximum(least, reached_before[:, None] - 10.0**-DECIMALS)  # scores are rounded
         first = np.argpartition(-bounds, min(FIRST_BLOCKS, bounds.shape[1]) - 1, axis=1)[:, :FIRST_BLOCKS]
         wanted = np.zeros(bounds.shape, bool)
         np.put_along_axis(wanted, first, True, axis=1)
+        wanted &= bounds >= least - slack[:, None]
         self._score(wanted, weights, rare, scores)
         reached = np.take_along_axis(scores.reshape(blocks), first[:, :, None], axis=1).reshape(len(queries), -1)
         if k <= reached.shape[1]:
-            least = np.maximum(0, np.partition(reached, -k, axis=1)[:, -k, None])
+            least = np.maximum(least, np.partition(reached, -k, axis=1)[:, -k, None])
         self._score(~wanted & (bounds >= least - slack[:, None]), weights, rare, scores)
         found = []
         for i in range(len(queries)):
@@ -135,6 +144,13 @@ def weighted_queries(queries: DataFrame, counts: DataFrame, documents: int) -> D
     return held.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.cast("float").alias("weight")))).alias("terms")).select("query_id", "terms.term", "terms.weight")
 
 
+def dealing(documents: int, cores: int) -> tuple[int, int]:
+    """Numbers of tasks and of shards; each task has equally many shards."""
+    least = max(1, -(-documents // SHARD_DOCUMENTS))
+    tasks = min(least, TASKS_PER_CORE * cores)
+    return tasks, -(-least // tasks) * tasks
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k documents with the highest BM25 score for each query, as query_id, rank (from 1), doc_id and score.
 
@@ -145,28 +161,48 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     counts = materialize(term_counts(docs))
     total = counts.where("term IS NULL").first()
     n, words = (total["documents"], total["words"]) if total else (0, 0)
-    shards = max(1, -(-n // SHARD_DOCUMENTS))
+    tasks, shards = dealing(n, docs.sparkSession.sparkContext.defaultParallelism)
     asked = weighted_queries(queries.where("query_id IS NOT NULL"), counts.where("term IS NOT NULL"), n)
-    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).select("shard", F.lit(1).alias("turn"), F.col("query_id").alias("id"), F.lit(None).cast("string").alias("text"), "term", "weight")
+    everywhere = asked.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).select("task", F.lit(-1).alias("shard"), F.col("query_id").alias("id"), F.lit(None).cast("string").alias("text"), "term", "weight")
     none = [F.lit(None).cast(t).alias(c) for c, t in (("term", "array<long>"), ("weight", "array<float>"))]
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("turn"), F.col("doc_id").alias("id"), "text", *none)
+    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(shards)).cast("int"))
+    dealt = dealt.select((F.col("shard") % tasks).alias("task"), "shard", F.col("doc_id").alias("id"), "text", *none)
+
+    def answers(asked: list[pd.DataFrame], ids: list, held: list, best: pd.DataFrame) -> pd.DataFrame:
+        """The best of one more shard and of those before, for each query."""
+        index, found, first = Shard(ids, held, words / n), [best], 0
+        full = best.groupby("query")["score"].agg(["size", "min"]).query("size == @k")["min"]
+        least = np.zeros(sum(map(len, asked)))
+        least[full.index] = full
+        for batch in asked:
+            for start in range(0, len(batch), QUERIES_AT_ONCE):
+                some, rows = batch.iloc[start : start + QUERIES_AT_ONCE], []
+                better = index.best(list(zip(some["term"], some["weight"], strict=True)), k, least[first : first + len(some)])
+                for query, (places, scores) in enumerate(better, first):
+                    rows += sorted(((query, index.ids[p], s) for p, s in zip(places, scores, strict=True)), key=lambda r: (-r[2], r[1] is None, r[1] or 0))[:k]
+                found.append(pd.DataFrame(rows, columns=best.columns).astype(best.dtypes))
+                first += len(some)
+        return pd.concat(found, ignore_index=True).sort_values(["query", "score", "doc_id"], ascending=[True, False, True]).groupby("query").head(k)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, held, index = [], [], None
-        for batch in batches:
-            new = batch["turn"] == 0
-            ids += batch["id"][new].astype("Int64").astype(object).where(batch["id"][new].notna(), None).tolist()
-            held += [(term, n.astype(np.int32)) for term, n in (np.unique(terms(t), return_counts=True) for t in batch["text"][new])]
-            rows, asked = [], batch[~new]
-            if held and len(asked):
-                index, held = Shard(ids, held, words / n), []
-            for start in range(0, len(asked) if index else 0, QUERIES_AT_ONCE):
-                some = asked.iloc[start : start + QUERIES_AT_ONCE]
-                best = index.best(list(zip(some["term"], some["weight"], strict=True)), k)
-                for query, (places, scores) in zip(some["id"], best, strict=True):
-                    rows += sorted(((int(query), index.ids[p], s) for p, s in zip(places, scores, strict=True)), key=lambda r: (-r[2], r[1] is None, r[1] or 0))[:k]
-            yield pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"doc_id": "Int64"})
-
-    found = dealt.union(everywhere).repartitionById(shards, "shard").sortWithinPartitions("turn").mapInPandas(find, "query_id long, doc_id long, score double")
+        asked, ids, held, at = [], [], [], None
+        best = pd.DataFrame(columns=["query", "doc_id", "score"]).astype({"query": "int64", "doc_id": "Int64", "score": "float64"})
+        for batch in batches:  # the queries come first, then shard after shard
+            for shard, part in batch.groupby("shard"):
+                if shard < 0:
+                    asked.append(part[["id", "term", "weight"]])
+                    continue
+                if shard != at and held and asked:
+                    best = answers(asked, ids, held, best)
+                if shard != at:
+                    at, ids, held = shard, [], []
+                ids += part["id"].astype("Int64").astype(object).where(part["id"].notna(), None).tolist()
+                held += [(term, n.astype(np.int32)) for term, n in (np.unique(terms(t), return_counts=True) for t in part["text"])]
+        if asked and held:
+            best = answers(asked, ids, held, best)
+            names = np.concatenate([part["id"].to_numpy("int64") for part in asked])
+            yield pd.DataFrame({"query_id": names[best["query"]], "doc_id": best["doc_id"].array, "score": best["score"].array})
+
+    found = dealt.union(everywhere).repartitionById(tasks, "task").sortWithinPartitions("shard").mapInPandas(find, "query_id long, doc_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -232,6 +232,16 @@ def test_search_finds_the_best_scores(docs, rows):
         assert found[found.query_id == query].sort_values("rank").score.tolist() == pytest.approx(expected, abs=1e-3)
 
 
+def test_search_copies_queries_by_cores_not_by_documents(docs, monkeypatch):
+    queries = docs.where("doc_id % 10 = 0").selectExpr("doc_id query_id", "text")
+    whole = search.search(docs, queries, 5).collect()
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 2)
+    tasks, shards = search.dealing(docs.count(), docs.sparkSession.sparkContext.defaultParallelism)
+    assert shards > tasks and shards % tasks == 0
+    assert search.dealing(10**6, 4)[0] == search.dealing(10**9, 4)[0]
+    assert sorted(search.search(docs, queries, 5).collect()) == sorted(whole)
+
+
 def test_search_prunes_no_block_that_holds_a_best_document():
     random_ = np.random.default_rng(3)
     texts = [np.unique((random_.pareto(0.6, random_.integers(1, 80)) * 3).astype(np.int64) % 5000, return_counts=True) for _ in range(1500)]
