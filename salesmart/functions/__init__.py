@@ -2,7 +2,7 @@
 
 from .calendar import calendar_columns, date_key
 from .headers import match_headers, snake_case
-from .keys import surrogate_key, uuid5, with_surrogate_key
+from .keys import packed_keys, surrogate_key, text_keys, uuid5, with_surrogate_key
 from .parsing import (
     is_readable_quantity,
     money_overflows,
@@ -18,7 +18,7 @@ from .text import NA_TOKENS, match_key, na_to_null, strip, title_case, words
 
 __all__ = [
     "NA_TOKENS", "calendar_columns", "date_key", "is_readable_quantity", "match_headers",
-    "match_key", "money_overflows", "na_to_null", "parse_date", "parse_money", "parse_quantity",
-    "quantity_overflows", "snake_case", "strip", "surrogate_key", "title_case", "uuid5", "with_money", "with_parsed_date",
+    "match_key", "money_overflows", "na_to_null", "packed_keys", "parse_date", "parse_money", "parse_quantity",
+    "quantity_overflows", "snake_case", "strip", "surrogate_key", "text_keys", "title_case", "uuid5", "with_money", "with_parsed_date",
     "with_quantity", "with_surrogate_key", "words",
 ]

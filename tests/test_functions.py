@@ -11,13 +11,16 @@ from salesmart.functions import (
     date_key,
     match_key,
     na_to_null,
+    packed_keys,
     parse_date,
     parse_money,
     parse_quantity,
     snake_case,
     strip,
     surrogate_key,
+    text_keys,
     title_case,
+    with_surrogate_key,
 )
 from salesmart.plans.silver import backfill_region
 
@@ -109,3 +112,14 @@ def test_region_backfill(spark):
     df = spark.createDataFrame(rows, "title string, region string")
     got = [r[0] for r in df.select(backfill_region("title", "region")).collect()]
     assert got == ["West", "West", "", None, None, "South"]
+
+
+def test_packed_keys_spell_out_the_same_keys_in_the_same_order(spark):
+    ids = ["1", " 1.0 ", "01", "é", "{550E8400-e29b-41d4-a716-446655440000}", "urn:uuid:550e8400e29b41d4a716446655440001", "NA", None]  # made up for this test
+    rows = with_surrogate_key(spark.createDataFrame([(i,) for i in ids], "source string"), "source", "text_id")
+    both = with_surrogate_key(rows, "source", "key_id", packed=True)
+    assert dict(both.dtypes)["key_id"] == "binary"
+    assert all(r.key_id == r.text_id for r in text_keys(both).collect())
+    found = both.select("text_id", "key_id").where("text_id IS NOT NULL").collect()
+    assert [r.text_id for r in sorted(found, key=lambda r: bytes(r.key_id))] == sorted(r.text_id for r in found)
+    assert text_keys(packed_keys(rows)).collect() == rows.collect()
