@@ -38,3 +38,14 @@ def test_reports_aggregate_before_joining_dimensions(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     text = plan(jobs.registrations_by_month(spark, small_dir))
     assert "loaded_at" not in text.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_lines_find_their_product_once(spark, small_dir):
+    """Title lookup, order and the order's customer: the cost comes with the title lookup."""
+    optimized = jobs.spend_by_customer(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join LeftOuter") == 3
+
+
+def test_pair_counting_deals_lines_by_order_once(spark, small_dir):
+    """Lines and orders meet by order on both sides of the pairs, and stay there to be paired."""
+    assert plan(jobs.pair_counts(spark, small_dir)).count("Exchange hashpartitioning(order_id") == 4
