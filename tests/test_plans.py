@@ -49,3 +49,13 @@ def test_lines_find_their_product_once(spark, small_dir):
 def test_pair_counting_deals_lines_by_order_once(spark, small_dir):
     """Lines and orders meet by order on both sides of the pairs, and stay there to be paired."""
     assert plan(jobs.pair_counts(spark, small_dir)).count("Exchange hashpartitioning(order_id") == 4
+
+
+def line_scans(df) -> int:
+    """How often a plan reads the landed order lines."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return sum("Relation [" in line and "item#" in line for line in lines)
+
+
+def test_lifetime_value_reads_the_lines_once(spark, small_dir):
+    assert line_scans(jobs.customer_lifetime_value(spark, small_dir)) == 1
