@@ -59,3 +59,7 @@ def line_scans(df) -> int:
 
 def test_lifetime_value_reads_the_lines_once(spark, small_dir):
     assert line_scans(jobs.customer_lifetime_value(spark, small_dir)) == 1
+
+
+def test_segments_rank_stored_spending(spark, small_dir):
+    assert line_scans(jobs.customer_segments(spark, small_dir)) == 0
