@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import strip
+from ..functions import packed_keys, strip, text_keys
 from ..operators.asof import version_as_of
+from ..workspace import materialize
 from .silver import typed_customers, typed_order_items, with_key
 
 CUSTOMER_VALUES = ("name", "city", "registration_date", "customer_type")
@@ -40,25 +41,28 @@ def customer_history(stg_customers: DataFrame) -> DataFrame:
     return numbered
 
 
-def order_arrivals(stg_orders: DataFrame) -> DataFrame:
+def order_arrivals(stg_orders: DataFrame, packed: bool = False) -> DataFrame:
     """When the first row of each order was loaded."""
-    keyed = with_key(stg_orders, "orders", "order_id", ("id", "loaded_at"))
+    keyed = with_key(stg_orders, "orders", "order_id", ("id", "loaded_at"), packed)
     return keyed.groupBy("order_id").agg(F.min_by("loaded_at", "id").alias("arrived"))
 
 
 def sales_by_customer_version(history: DataFrame, fact: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """Orders, units and revenue of each customer version: the latest one loaded when the order arrived, else the first."""
+    """Orders, units and revenue of each customer version: the latest one loaded when the order arrived, else the first.
+
+    Dated orders are stored, as finding their versions reads them twice.
+    """
+    history, fact = packed_keys(history), packed_keys(fact)
     orders = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(
         F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")
     )
-    arrived = orders.join(order_arrivals(stg_orders), "order_id", "left")
+    arrived = materialize(orders.join(order_arrivals(stg_orders, packed=True), "order_id", "left").drop("order_id"))
     dated = version_as_of(arrived, history, "customer_id", "arrived", "valid_from", "version")
     sales = dated.groupBy("customer_id", F.coalesce("version", F.lit(1)).alias("version")).agg(
         F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").cast("decimal(25,2)").alias("revenue")
     )
-    return sales.join(history.select("customer_id", "version", "city", "customer_type"), ["customer_id", "version"]).select(
-        "customer_id", "version", "city", "customer_type", "orders", "units", "revenue"
-    )
+    named = sales.join(history.select("customer_id", "version", "city", "customer_type"), ["customer_id", "version"])
+    return text_keys(named.select("customer_id", "version", "city", "customer_type", "orders", "units", "revenue"))
 
 
 def late_corrections(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:

@@ -63,3 +63,7 @@ def test_lifetime_value_reads_the_lines_once(spark, small_dir):
 
 def test_segments_rank_stored_spending(spark, small_dir):
     assert line_scans(jobs.customer_segments(spark, small_dir)) == 0
+
+
+def test_customer_versions_are_found_for_stored_orders(spark, small_dir):
+    assert line_scans(jobs.sales_by_customer_version(spark, small_dir)) == 0
