@@ -19,7 +19,9 @@ from ..functions import (
     match_key,
     money_overflows,
     na_to_null,
+    packed_keys,
     quantity_overflows,
+    text_keys,
     with_money,
     with_parsed_date,
     with_surrogate_key,
@@ -28,7 +30,7 @@ from ..operators.lookup import balanced_join, hot_rows_setting
 from ..operators.spelling import one_error_apart
 from ..schemas import BRONZE_WIDTHS, GOLD_KEYS, GOLD_REQUIRED, SILVER_KEYS, SOURCE_ID
 from ..workspace import materialize
-from .silver import keyed, present_cells, with_key
+from .silver import keyed, present_cells
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -229,21 +231,22 @@ def price_outliers(items: DataFrame, stg_order_items: DataFrame, factor: int = 5
 
     The usual price is the exact median of the product's line prices, the lower
     one of two.  It is found from counts per price, so a product on very many
-    lines is only as large as its number of different prices.
+    lines is only as large as its number of different prices.  `items` carry the
+    load order of their landed row; they are stored, as prices are counted and judged.
     """
-    priced = items.where(F.col("product_id").isNotNull() & (F.col("unit_price") > 0))
+    columns = packed_keys(items.select("id", "item_id", "product_id", "quantity", "unit_price"))
+    priced = materialize(columns.where(F.col("product_id").isNotNull() & (F.col("unit_price") > 0)))
     counts = priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("_n"))
     rising = Window.partitionBy("product_id").orderBy("unit_price")
     ranked = counts.withColumn("_upto", F.sum("_n").over(rising)).withColumn("_all", F.sum("_n").over(Window.partitionBy("product_id")))
     usual = ranked.where(F.col("_upto") * 2 >= F.col("_all")).groupBy("product_id").agg(F.min("unit_price").alias("usual_price"))
     far = (F.col("unit_price") >= factor * F.col("usual_price")) | (factor * F.col("unit_price") <= F.col("usual_price"))
     found = priced.join(usual, "product_id").where(far)
-    raw = with_key(stg_order_items, "order_items", "item_id").join(found.select("item_id").distinct(), "item_id", "left_semi")
-    texts = raw.groupBy("item_id").agg(F.min("id").alias("id")).join(stg_order_items.select("id", F.col("price").alias("raw_price")), "id")
-    return found.join(texts, "item_id").select(
+    texts = stg_order_items.select("id", F.col("price").alias("raw_price"))
+    return text_keys(found.join(texts, "id").select(
         "item_id", "product_id", "raw_price", "quantity", "unit_price", "usual_price",
         (F.col("quantity") * (F.col("unit_price") - F.col("usual_price"))).cast("decimal(25,2)").alias("excess_revenue"),
-    )
+    ))
 
 
 def ambiguous_lookup_keys(

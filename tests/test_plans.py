@@ -67,3 +67,8 @@ def test_segments_rank_stored_spending(spark, small_dir):
 
 def test_customer_versions_are_found_for_stored_orders(spark, small_dir):
     assert line_scans(jobs.sales_by_customer_version(spark, small_dir)) == 0
+
+
+def test_price_outliers_judge_stored_lines(spark, small_dir):
+    """The landed lines are read once more, for their price texts."""
+    assert line_scans(jobs.price_outliers(spark, small_dir)) == 1
