@@ -3,6 +3,7 @@
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import analytics
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -72,3 +73,11 @@ def test_customer_versions_are_found_for_stored_orders(spark, small_dir):
 def test_price_outliers_judge_stored_lines(spark, small_dir):
     """The landed lines are read once more, for their price texts."""
     assert line_scans(jobs.price_outliers(spark, small_dir)) == 1
+
+
+def test_store_revenue_is_summed_over_packed_keys(spark, small_dir, monkeypatch):
+    seen = []
+    report = analytics.revenue_by_store
+    monkeypatch.setattr(analytics, "revenue_by_store", lambda fact, stores: seen.append(dict(fact.dtypes)) or report(fact, stores))
+    assert dict(jobs.revenue_by_store(spark, small_dir).dtypes)["store_id"] == "string"
+    assert seen[0]["order_id"] == seen[0]["store_id"] == "binary"
