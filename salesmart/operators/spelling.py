@@ -31,9 +31,11 @@ def one_error_apart(typed: DataFrame, known: DataFrame) -> DataFrame:
 
     Keys are words in code point order, joined by a space.  Candidates meet by
     an equi-join on the other words and a shared variant, so nothing is
-    compared with everything; the edit distance then decides.
+    compared with everything; the edit distance then decides.  Variants take far
+    more room than the keys that Spark judges their size by, so neither side of
+    them is broadcast.
     """
     a = _variants(typed.select("typed_key").distinct(), "typed_key").withColumnRenamed("_word", "_typed")
     b = _variants(known.select("known_key").distinct(), "known_key").withColumnRenamed("_word", "_known")
-    near = a.join(b, ["_rest", "_variant"]).where(F.levenshtein("_typed", "_known") == 1)
+    near = a.join(b.hint("merge"), ["_rest", "_variant"]).where(F.levenshtein("_typed", "_known") == 1)
     return near.select("typed_key", "known_key").distinct()

@@ -3,6 +3,7 @@
 import pytest
 
 from salesmart import jobs
+from salesmart.operators.spelling import one_error_apart
 from salesmart.plans import analytics
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -81,3 +82,8 @@ def test_store_revenue_is_summed_over_packed_keys(spark, small_dir, monkeypatch)
     monkeypatch.setattr(analytics, "revenue_by_store", lambda fact, stores: seen.append(dict(fact.dtypes)) or report(fact, stores))
     assert dict(jobs.revenue_by_store(spark, small_dir).dtypes)["store_id"] == "string"
     assert seen[0]["order_id"] == seen[0]["store_id"] == "binary"
+
+
+def test_spelling_variants_are_not_broadcast(spark):
+    typed, known = spark.createDataFrame([("blu lamp",)], "typed_key string"), spark.createDataFrame([("blue lamp",)], "known_key string")
+    assert "Broadcast" not in plan(one_error_apart(typed, known))
