@@ -6,6 +6,7 @@ All rows are made up for the test (see test_end_to_end).
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.functions import packed_keys
 from salesmart.plans import quality, refresh, reports
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import BRONZE_COLUMNS, bronze_schema
@@ -164,3 +165,16 @@ def test_a_run_that_stops_midway_leaves_the_stored_layer(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         refresh._store_layer(store, "silver", {"x": spark.range(2), "y": broken}, schemas, lambda _: [])
     assert [store.count("silver", t, schemas[t]) for t in "xy"] == [1, 1]
+
+
+def test_checks_spell_out_packed_keys(spark):
+    """Packed keys are found and listed as the UUIDs they stand for."""
+    key = "00000000-0000-5000-8000-0000000000aa"
+    stores = packed_keys(spark.createDataFrame([(key,), (key,)], "store_id string"))
+    assert [r.key_value for r in quality.check_unique_keys({"stores": stores}, None).collect()] == [key]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    store.overwrite("silver", "stores", spark.createDataFrame([("a",)], "store_id string"))
+    assert list((tmp_path / "silver" / "stores").glob("*.zstd.parquet"))
