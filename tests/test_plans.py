@@ -87,3 +87,9 @@ def test_store_revenue_is_summed_over_packed_keys(spark, small_dir, monkeypatch)
 def test_spelling_variants_are_not_broadcast(spark):
     typed, known = spark.createDataFrame([("blu lamp",)], "typed_key string"), spark.createDataFrame([("blue lamp",)], "known_key string")
     assert "Broadcast" not in plan(one_error_apart(typed, known))
+
+
+@pytest.mark.parametrize("name", ["check_unique_keys", "check_not_null", "check_foreign_keys"])
+def test_checks_read_stored_lines(spark, small_dir, name):
+    """The checks cover several tables built from the order lines, which are built once."""
+    assert line_scans(getattr(jobs, name)(spark, small_dir)) == 0
