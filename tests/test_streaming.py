@@ -62,3 +62,13 @@ def test_first_arrivals_once_across_restart(spark, tmp_path):
     }
     totals = [tuple(r) for r in order_lines.read_regional_revenue(spark, str(tmp_path / "revenue")).collect()]
     assert totals == [("North", "Desk Lamp", Decimal("22.50"))]
+
+
+def test_line_keys_are_kept_on_disk(spark, tmp_path):
+    """The state of a query is stored with RocksDB, and the session keeps its own settings."""
+    lines, ckpt = str(tmp_path / "in"), tmp_path / "ckpt"
+    spark.createDataFrame(BATCHES[0], SCHEMA).coalesce(1).write.parquet(lines)
+    products = spark.createDataFrame([], "product_id string, title string, category string, cost decimal(10,2)")
+    order_lines.refine_order_lines(order_lines.read_line_files(spark, lines, SCHEMA), products, str(tmp_path / "out"), str(ckpt))
+    assert "RocksDBStateStoreProvider" in (ckpt / "offsets" / "0").read_text()
+    assert not spark.conf.get(order_lines.STATE_PROVIDER, "")
