@@ -1,10 +1,13 @@
 """Physical plans: no Cartesian products or nested loops, no row-at-a-time Python, partial per-group limits."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators.spelling import one_error_apart
 from salesmart.plans import analytics
+from salesmart.plans.warehouse import Warehouse
+from salesmart.sources.landed import read_all_landed
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -32,6 +35,19 @@ def test_keep_first_and_top_n_limit_before_the_shuffle(spark, small_dir):
         assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_large_tables_are_dealt_by_key_before_they_are_sorted(spark, small_dir):
+    """Only an id that repeats very often needs the limit before the shuffle, which sorts whole scan tasks."""
+    bronze = read_all_landed(spark, small_dir)
+    one_id = F.when(F.col("id") % 100 == 0, F.col("item")).otherwise("0")  # made up for the test: most lines have the same id
+    repeated = bronze["order_items"].withColumn("item", one_id)
+    for lines, dealt_first in ((bronze["order_items"], True), (repeated, False)):
+        items = Warehouse(bronze | {"order_items": lines}, hot_rows=1000).packed_items
+        below = plan(items).split("Exchange hashpartitioning(item_id")[1].split("Scan parquet")[0].split("FileScan")[0]
+        assert ("Sort [" not in below) == dealt_first
+        expected = Warehouse(bronze | {"order_items": lines}, hot_rows=1 << 40).packed_items
+        assert items.exceptAll(expected).isEmpty() and expected.exceptAll(items).isEmpty()
+
+
 def test_reports_aggregate_before_joining_dimensions(spark, small_dir):
     text = plan(jobs.revenue_by_region_product(spark, small_dir))
     assert "partial_sum" in text
