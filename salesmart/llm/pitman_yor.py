@@ -43,6 +43,7 @@ COUNT = np.dtype([("key", "<u8"), ("n", "<u4")])
 ENTRY = np.dtype([("key", "<u8"), ("document", "<u8"), ("n", "<u4")])
 SCORE = np.dtype([("document", "<u8"), ("tokens", "<u4"), ("known", "<u4"), ("base", "<f8"), ("score", "<f8")])
 TOGETHER = 1 << 18  # records scored at once
+TEXT = 1 << 22  # characters whose words are looked up at once
 
 
 class Corpus(NamedTuple):
@@ -357,6 +358,19 @@ def frequent_pairs(counted: DataFrame, known: Shared, history: list[Shared]) ->
     return Frequent(key[order], np.array([r["seen"] for r in found], np.int64)[order], np.array([r["probability"] for r in found], np.float64)[order])
 
 
+def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in pieces of at most TEXT characters, or of one longer text, as a word takes many times its size in memory."""
+    for batch in batches:
+        start, held = 0, 0
+        for at, n in enumerate(len(t or "") for t in batch["text"]):
+            if held and held + n > TEXT:
+                yield batch.iloc[start:at]
+                start, held = at, 0
+            held += n
+        if start < len(batch):
+            yield batch.iloc[start:]
+
+
 def entries_of(batch: pd.DataFrame) -> np.ndarray:
     """ENTRY records of all words of some documents."""
     found = [np.unique(keys(t), return_counts=True) for t in batch["text"]]
@@ -395,7 +409,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         corpus = known.get()
-        for batch in batches:
+        for batch in pieces(batches):
             rows = entries_of(batch)
             at, often = find(frequent.key, rows["key"])
             scored = document_scores(rows[often], frequent.seen[at[often]], frequent.probability[at[often]], corpus)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -315,3 +316,11 @@ def test_quality_network_learns_and_covers_the_whole_text():
     model = quality.train([quality.chunks(t) for t in clean + junk], np.array([1] * 30 + [0] * 30, np.float32), steps=60)
     good, poor = model.probability([quality.chunks(clean[0]), quality.chunks(junk[0] + "#")])
     assert good > 0.9 and poor < 0.1
+
+
+def test_language_model_looks_up_few_characters_at_once(monkeypatch):
+    """Pieces keep all rows in order; only a single longer text exceeds the bound."""
+    monkeypatch.setattr(pitman_yor, "TEXT", 10)
+    texts = ["a" * 4, None, "b" * 6, "c", "", "d" * 25, "e" * 9, "f"]
+    found = [piece["text"].tolist() for piece in pitman_yor.pieces(iter([pd.DataFrame({"text": texts}, dtype=object), pd.DataFrame({"text": []})]))]
+    assert found == [texts[:3], texts[3:5], texts[5:6], texts[6:]]
